@@ -252,3 +252,13 @@ def check_first_months(stored_fact: DataFrame, k: int = 5) -> DataFrame:
         .limit(k)
         .select("year_month", round_half_away(loss_ratio_pct("_cost", "_rev"), 2).alias("loss_ratio_pct"))
     )
+
+
+def product_ranking_from_months(product_months: DataFrame) -> DataFrame:
+    """Product ranking from plan-month totals (latest month of those totals), zero-filled."""
+    latest_value = product_months.agg(F.max("year_month")).scalar()
+    latest = fill_missing_kpis(product_months.where(F.col("year_month") == latest_value)).select(
+        "product", *ALL_MEASURES
+    )
+    flagged = latest.withColumn("is_deficit", F.coalesce(is_deficit(), F.lit(False)))
+    return flagged.orderBy(desc("loss_ratio_pct"), asc("product"))

@@ -71,3 +71,16 @@ def grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "contract": aggregates.contract_monthly_kpis(fact),
     }
     return audits.grain_reconciliation(fact, grains)
+
+
+def loss_ratio_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's loss ratio per plan (exponentially weighted ratio of sums)."""
+    from carekpi.operators.trends import loss_ratio_forecast as forecast
+
+    return forecast(aggregates.product_monthly_kpis(load_clean_fact(spark, tables_dir)))
+
+
+def month_partition_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from carekpi.plans.incremental import month_partition_upsert as upsert
+
+    return upsert(spark, tables_dir)

@@ -72,7 +72,7 @@ def _number(cell: Column) -> Column:
     return F.when(cell["cell_type"] == NUMBER_CELL_TYPE, cell["value"].try_cast("double"))
 
 
-def decode_base_sheets(files: DataFrame, cells: DataFrame) -> DataFrame:
+def decode_base_sheets(files: DataFrame, cells: DataFrame, keep_file_id: bool = False) -> DataFrame:
     """One typed raw row per data row of sheet base that holds at least one kept cell.
 
     Columns are found by header text (any order, any case, padded); other
@@ -91,6 +91,7 @@ def decode_base_sheets(files: DataFrame, cells: DataFrame) -> DataFrame:
     )
     with_file = rows.join(files.select("file_id", "file_name", "date_1904"), "file_id")
     return with_file.select(
+        *(["file_id"] if keep_file_id else []),
         "file_name",
         F.col("row_num").cast("int").alias("row_num"),
         _period(F.col("periodo"), F.col("date_1904")).alias("period_date"),
