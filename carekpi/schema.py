@@ -83,3 +83,23 @@ TEXT_LIMITS = {
 DETAIL_KEYS = ("year_month", "year", "month", "contract_type", "vertical", "region", "state", "product")
 
 TOTAL_COLUMNS = ("total_lives", "total_revenue", "total_cost", "total_users", "total_procedures")
+
+# Landed movement rows: one per workbook data row, raw header names, with source file and row.
+RAW_MOVEMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_row", T.LongType()),
+        T.StructField("PERIODO", T.TimestampNTZType()),
+        T.StructField("TIPO", T.StringType()),
+        T.StructField("VERTICAL", T.StringType()),
+        T.StructField("CIDADE", T.StringType()),
+        T.StructField("UF", T.StringType()),
+        T.StructField("REGIAO", T.StringType()),
+        T.StructField("PRODUTO", T.StringType()),
+        T.StructField("VIDAS", T.LongType()),
+        T.StructField("RECEITA", T.DoubleType()),
+        T.StructField("CUSTO", T.DoubleType()),
+        T.StructField("USUARIOS", T.LongType()),
+        T.StructField("PROCEDIMENTOS", T.LongType()),
+    ]
+)
