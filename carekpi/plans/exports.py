@@ -107,7 +107,13 @@ def csv_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = load_clean_fact(spark, tables_dir)
     path = scratch_path(spark, "csv_round_trip")
     write_fact_csv(fact, path)
-    back = parse_fact_lines(read_csv_lines(spark, path))
+    # The export must be lossless for every fact row, including rows the
+    # relational limits would refuse (no period, over-long text), so values are
+    # parsed without those limits and compared exactly; only a line that does
+    # not split into the 15 fields counts as unreadable.
+    back = parse_fact_lines(read_csv_lines(spark, path), null_rejected=False).withColumn(
+        "accepted", ~F.array_contains("violations", "field_count")
+    )
     written = fact.select(*FACT_COLUMNS, F.lit(1).alias("_w"), F.lit(0).alias("_r"), F.lit(0).alias("_bad"))
     read = back.select(
         *FACT_COLUMNS, F.lit(0).alias("_w"), F.lit(1).alias("_r"), F.when(F.col("accepted"), 0).otherwise(1).alias("_bad")

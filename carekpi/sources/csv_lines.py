@@ -66,11 +66,13 @@ def _money_value(text: Column) -> tuple[Column, Column]:
     return F.when(fits, exact.cast("decimal(15,2)")), bad
 
 
-def parse_fact_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_fact_lines(lines: DataFrame, line_col: str = "line", null_rejected: bool = True) -> DataFrame:
     """Typed fact columns plus ``accepted`` and ``violations`` for each data line.
 
     Violations are listed in a fixed order, each once; with ``field_count`` no
-    other code is listed.  Rejected lines carry null in every typed column.
+    other code is listed.  Rejected lines carry null in every typed column
+    unless ``null_rejected`` is false, in which case every value that parses
+    is kept (used to check a round trip independently of the table limits).
     """
     fields = split_fields(strip_line(F.col(line_col)))
     with_fields = lines.withColumn("_raw", fields)
@@ -133,7 +135,7 @@ def parse_fact_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         *keep,
         "accepted",
         "violations",
-        *[F.when(F.col("accepted"), col).alias(name) for name, col in typed.items()],
+        *[(F.when(F.col("accepted"), col) if null_rejected else col).alias(name) for name, col in typed.items()],
     )
 
 
