@@ -83,3 +83,16 @@ def to_cents_decimal(col: Column, limit: float = 1e13) -> Column:
 def cents_are_zero(amount: Column) -> Column:
     """True only for a non-null amount equal to zero; null is never zero."""
     return F.coalesce(amount == F.lit(0), F.lit(False))
+
+
+def rounds_to_zero_cents(raw: Column) -> Column:
+    """True when a raw double amount converts to 0.00 (see :func:`to_cents_decimal`).
+
+    The exact value of a double rounds half away from zero to 0.00 exactly when
+    it lies below 0.005 in magnitude; every double below the double nearest to
+    0.005 does, and that double itself lies just above 0.005.  So a plain
+    comparison decides it without converting, which keeps a filter on it cheap
+    when the optimizer pushes it below the conversion.  NaN and null never count.
+    """
+    x = raw.cast("double")
+    return F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(0.005)), F.lit(False))

@@ -5,15 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space: (?U)\s covers spaces, tabs, line
-# breaks, no-break spaces and the other White_Space characters; \x1c-\x1f are
-# the ASCII separators that Python's str.strip() also removes.
-OUTER_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Characters stripped from both ends of a text value: the Unicode White_Space
+# characters (tab, line breaks, space, next line, no-break space, ogham space,
+# the en quad to hair space range, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space) plus the ASCII
+# separators \x1c-\x1f that Python's str.strip() also removes.
+OUTER_WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "    　"
+)
 
 
 def strip_outer_whitespace(col: Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(col, OUTER_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space; inner spaces stay.
+
+    Values whose first and last characters are printable ASCII (the common,
+    already clean case) skip the character-set trim.
+    """
+    first, last = F.substring(col, 1, 1), F.substring(col, -1, 1)
+    plain = (first > F.lit(" ")) & (first <= F.lit("~")) & (last > F.lit(" ")) & (last <= F.lit("~"))
+    return F.when(plain, col).otherwise(F.trim(col, F.lit(OUTER_WHITESPACE_CHARS)))
 
 
 def normalize_text(col: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carekpi.functions.numeric import cents_are_zero, to_cents_decimal
+from carekpi.functions.numeric import rounds_to_zero_cents, to_cents_decimal
 from carekpi.functions.text import normalize_text
 from carekpi.schema import FACT_COLUMNS, RAW_TO_CLEAN
 
@@ -35,10 +35,11 @@ def normalize_headers(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed(renames)
 
 
-def clean_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def clean_columns(raw: DataFrame, keep: tuple[str, ...] = (), flag: bool = False) -> DataFrame:
     """Typed, normalised fact columns for every raw row (no rows dropped).
 
-    ``keep`` names extra raw columns (such as ``source_file``) to carry along.
+    ``keep`` names extra raw columns (such as ``source_file``) to carry along;
+    ``flag`` adds ``_no_movement``, computed from the raw amounts.
     """
     df = normalize_headers(raw)
     dtypes = dict((f.name, f.dataType) for f in df.schema.fields)
@@ -57,6 +58,8 @@ def clean_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "users": F.col("users").try_cast("int"),
         "procedures": F.col("procedures").try_cast("int"),
     }
+    if flag:
+        cols["_no_movement"] = rounds_to_zero_cents(F.col("revenue")) & rounds_to_zero_cents(F.col("cost"))
     typed = df.select(*[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
     typed = typed.withColumns(
         {
@@ -65,19 +68,20 @@ def clean_columns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             "year_month": F.date_format("period_date", "yyyy-MM"),
         }
     )
-    return typed.select(*keep, *FACT_COLUMNS)
+    return typed.select(*keep, *FACT_COLUMNS, *(["_no_movement"] if flag else []))
 
 
-def no_movement(revenue: Column | None = None, cost: Column | None = None) -> Column:
-    """Revenue and cost both exactly zero after conversion; null never counts as zero."""
-    rev = F.col("revenue") if revenue is None else revenue
-    cst = F.col("cost") if cost is None else cost
-    return cents_are_zero(rev) & cents_are_zero(cst)
+def no_movement() -> Column:
+    """Revenue and cost both exactly zero after conversion; null never counts as zero.
+
+    Reads the ``_no_movement`` flag of :func:`clean_columns` when present.
+    """
+    return F.col("_no_movement")
 
 
-def drop_no_movement(df: DataFrame) -> DataFrame:
-    """Drop rows without movement, even when they carry lives."""
-    return df.where(~no_movement())
+def drop_no_movement(typed: DataFrame) -> DataFrame:
+    """Drop rows without movement (even when they carry lives) and the flag itself."""
+    return typed.where(~F.col("_no_movement")).drop("_no_movement")
 
 
 def clean_fact(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -85,12 +89,12 @@ def clean_fact(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Repeated rows stay; the fact is never deduplicated.
     """
-    return drop_no_movement(clean_columns(raw, keep))
+    return drop_no_movement(clean_columns(raw, keep, flag=True))
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """One row: rows read, rows dropped as no movement, rows kept."""
-    typed = clean_columns(raw).select(no_movement().alias("dropped"))
+    typed = clean_columns(raw, flag=True).select(F.col("_no_movement").alias("dropped"))
     return typed.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("dropped")).alias("rows_dropped"),

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carekpi.operators.cleaning import clean_columns, no_movement
+from carekpi.operators.cleaning import clean_columns
 from carekpi.plans.loads import read_fact_table
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA
 from carekpi.session import cut_lineage, scratch_path
@@ -50,7 +50,7 @@ def refresh_months(raw_batch: DataFrame, landed_path: str, fact_path: str) -> li
     Returns the list of rebuilt months.
     """
     spark = raw_batch.sparkSession
-    typed = clean_columns(raw_batch, keep=("source_file", "source_row")).withColumn("_no_movement", no_movement())
+    typed = clean_columns(raw_batch, keep=("source_file", "source_row"), flag=True)
     if _path_exists(spark, landed_path):
         seen = spark.read.parquet(landed_path).select("source_file").distinct()
         typed = typed.join(seen, "source_file", "left_anti")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carekpi.operators import aggregates, reports
-from carekpi.operators.cleaning import clean_columns, no_movement
+from carekpi.operators.cleaning import clean_columns
 from carekpi.plans.portfolio import load_clean_fact
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA
 from carekpi.session import scratch_path
@@ -69,7 +69,7 @@ def load_clean_fact_table(spark: SparkSession, movements: DataFrame, path: str)
     table back.
     """
     obs = Observation("cleaning")
-    typed = clean_columns(movements).withColumn("_dropped", no_movement())
+    typed = clean_columns(movements, flag=True).withColumnRenamed("_no_movement", "_dropped")
     observed = typed.observe(
         obs,
         F.count(F.lit(1)).alias("rows_read"),

@@ -191,5 +191,5 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_movements(spark: SparkSession, tables_dir: str, keep=("source_file", "source_row")) -> DataFrame:
-    """Every landed row, typed and normalised, no-movement rows included."""
-    return clean_columns(plan_movements(spark, tables_dir), tuple(keep))
+    """Every landed row, typed and normalised, no-movement rows included and flagged (``_no_movement``)."""
+    return clean_columns(plan_movements(spark, tables_dir), tuple(keep), flag=True)

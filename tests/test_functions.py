@@ -76,3 +76,27 @@ def test_formatters(spark):
     assert _one(spark, [1234.56, 0.25, -20.65], format_percent(F.col("x"))) == ["1234,6%", "0,2%", "-20,6%"]
     assert _one(spark, [8580.0, 2.5, 1234567.0], format_count(F.col("x"))) == ["8.580", "2", "1.234.567"]
     assert _one(spark, [0.2931, 1234.5], format_rate(F.col("x"))) == ["0.293", "1234.500"]
+
+
+def test_zero_cents_shortcut_agrees_with_conversion(spark):
+    import math
+    import random
+
+    from pyspark.sql import functions as F
+
+    from carekpi.functions import rounds_to_zero_cents
+
+    values = [float("nan"), None, 1e300]
+    for base in (0.005, -0.005, 0.0):
+        up = down = base
+        for _ in range(20):
+            values += [up, down]
+            up, down = math.nextafter(up, 1.0), math.nextafter(down, -1.0)
+    rnd = random.Random(3)
+    values += [rnd.uniform(-0.02, 0.02) for _ in range(500)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    checked = df.select(
+        rounds_to_zero_cents(F.col("x")).alias("fast"),
+        F.coalesce(to_cents_decimal(F.col("x")) == 0, F.lit(False)).alias("exact"),
+    )
+    assert checked.where(F.col("fast") != F.col("exact")).count() == 0
