@@ -32,16 +32,25 @@ def row_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _as_view(df: DataFrame, name: str) -> DataFrame:
+    """Register ``df`` as a temporary SQL view for ad hoc queries and return it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def kpi_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.kpi_detail(load_clean_fact(spark, tables_dir))
+    """Detail view by month and full slice, also registered as view ``kpi_detail``."""
+    return _as_view(aggregates.kpi_detail(load_clean_fact(spark, tables_dir)), "kpi_detail")
 
 
 def region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.region_summary(load_clean_fact(spark, tables_dir))
+    """Month and region summary, also registered as view ``region_summary``."""
+    return _as_view(aggregates.region_summary(load_clean_fact(spark, tables_dir)), "region_summary")
 
 
 def contract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.contract_summary(load_clean_fact(spark, tables_dir))
+    """Month and contract-type summary, also registered as view ``contract_summary``."""
+    return _as_view(aggregates.contract_summary(load_clean_fact(spark, tables_dir)), "contract_summary")
 
 
 def monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carekpi.functions.text import strip_outer_whitespace
+
 BASE_SHEET = "base"
 
 # Expected header names of sheet base, in output order, with their clean column names.
@@ -41,8 +43,8 @@ EPOCH_1904 = "1904-01-01"
 
 
 def header_text(value: Column) -> Column:
-    """A header cell's name: trimmed and lower-cased."""
-    return F.lower(F.trim(value))
+    """A header cell's name: outer white space removed, lower-cased."""
+    return F.lower(strip_outer_whitespace(value))
 
 
 def header_map(cells: DataFrame) -> DataFrame:
