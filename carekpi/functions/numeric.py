@@ -28,7 +28,12 @@ def _split_const(value: float) -> tuple[float, float]:
 
 
 def _scaled_parts(col: Column, places: int) -> tuple[Column, Column, Column]:
-    """Return (|x|, p, e) with p + e == |x| * 10**places exactly."""
+    """Return (|x|, p, e) with p + e == |x| * 10**places exactly.
+
+    No guard is applied here: NaN and infinities flow through IEEE arithmetic
+    and ``floor`` saturates, so callers guard once, outside, which keeps the
+    expression small (it is copied wherever the optimizer pushes a filter).
+    """
     scale = float(10**places)
     s_hi, s_lo = _split_const(scale)
     a = F.abs(col.cast("double"))
@@ -36,7 +41,9 @@ def _scaled_parts(col: Column, places: int) -> tuple[Column, Column, Column]:
     t = a * F.lit(_SPLITTER)
     a_hi = t - (t - a)
     a_lo = a - a_hi
-    e = ((a_hi * F.lit(s_hi) - p) + a_hi * F.lit(s_lo) + a_lo * F.lit(s_hi)) + a_lo * F.lit(s_lo)
+    e = (a_hi * F.lit(s_hi) - p) + a_lo * F.lit(s_hi)
+    if s_lo:
+        e = ((a_hi * F.lit(s_hi) - p) + a_hi * F.lit(s_lo) + a_lo * F.lit(s_hi)) + a_lo * F.lit(s_lo)
     return a, p, e
 
 
@@ -55,12 +62,10 @@ def round_half_away(col: Column, places: int) -> Column:
     """
     x = col.cast("double")
     scale = float(10**places)
-    # Values that are not finite, or already whole at this scale, pass through;
-    # the rest are rounded from a guarded copy so floor() never sees them.
-    passes = F.isnan(x) | (F.abs(x) * F.lit(scale) >= F.lit(_INTEGRAL_FROM))
-    guarded = F.when(~passes, x)
-    _, p, e = _scaled_parts(guarded, places)
-    rounded = F.signum(guarded) * (_half_away_units(p, e) / F.lit(scale)) + F.lit(0.0)
+    _, p, e = _scaled_parts(x, places)
+    # NaN, infinities and values already whole at this scale pass through.
+    passes = F.isnan(x) | (p >= F.lit(_INTEGRAL_FROM))
+    rounded = F.signum(x) * (_half_away_units(p, e) / F.lit(scale)) + F.lit(0.0)
     return F.when(passes, x + F.lit(0.0)).otherwise(rounded)
 
 
@@ -72,12 +77,13 @@ def to_cents_decimal(col: Column, limit: float = 1e13) -> Column:
     shortest-form conversion is involved.
     """
     x = col.cast("double")
-    guarded = F.when(~F.isnan(x) & (F.abs(x) < F.lit(limit * 2)), x)
-    _, p, e = _scaled_parts(guarded, 2)
+    _, p, e = _scaled_parts(x, 2)
     cents = _half_away_units(p, e)
-    signed = (F.signum(guarded) * cents).cast("bigint")
+    max_cents = limit * 100
+    ok = ~F.isnan(x) & (cents < F.lit(max_cents))
+    signed = (F.signum(x) * F.least(cents, F.lit(max_cents))).cast("bigint")
     as_decimal = (signed.cast("decimal(17,0)") * F.lit(Decimal("0.01"))).cast("decimal(15,2)")
-    return F.when(cents < F.lit(limit * 100), as_decimal)
+    return F.when(ok, as_decimal)
 
 
 def cents_are_zero(amount: Column) -> Column:

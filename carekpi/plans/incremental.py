@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekpi.operators.cleaning import clean_columns
-from carekpi.plans.loads import read_fact_table
+from carekpi.plans.loads import read_fact_table, write_fact_table
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA
 from carekpi.session import cut_lineage, scratch_path
 from carekpi.sources.tables import plan_movements
@@ -65,14 +65,7 @@ def refresh_months(raw_batch: DataFrame, landed_path: str, fact_path: str) -> li
     rebuilt = landed.where(month_filter(touched) & ~F.col("_no_movement")).select(
         *[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]
     )
-    (
-        rebuilt.repartition("year_month")
-        .sortWithinPartitions("year_month", "product", "region", "contract_type")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year_month")
-        .parquet(fact_path)
-    )
+    write_fact_table(rebuilt, fact_path, dynamic=True)
     log.info("rebuilt months %s", sorted(touched, key=lambda m: (m is None, m)))
     return touched
 

@@ -22,21 +22,29 @@ log = logging.getLogger(__name__)
 LAYOUT_SORT = ("product", "region", "contract_type")
 
 
-def write_fact_table(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
+def clustered_by_month(fact: DataFrame) -> DataFrame:
+    """Range-partition rows on (month, plan, region, contract type, tie-breaker) and sort them.
+
+    Each task then writes one or two month folders with files sorted by plan,
+    and neither a big month nor a hot plan lands in a single task: the
+    tie-breaker splits runs of equal keys across ranges.
+    """
+    keys = [F.col(c).asc_nulls_last() for c in ("year_month", *LAYOUT_SORT)]
+    tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
+    tagged = fact.select(*FACT_COLUMNS).withColumn("_tie", tie)
+    return tagged.repartitionByRange(*keys, F.col("_tie")).sortWithinPartitions(*keys).drop("_tie")
+
+
+def write_fact_table(fact: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
     """Store the fact as Parquet partitioned by ``year_month``.
 
-    ``overwrite`` replaces the whole table (or, with dynamic partition
-    overwrite, only the months present in ``fact``); ``ignore`` creates it only
-    if absent.  Rows are clustered by month so each task writes few files.
+    ``overwrite`` replaces the whole table, or with ``dynamic`` only the months
+    present in ``fact``; ``ignore`` creates it only if absent.
     """
-    (
-        fact.select(*FACT_COLUMNS)
-        .repartition("year_month")
-        .sortWithinPartitions("year_month", *LAYOUT_SORT)
-        .write.mode(mode)
-        .partitionBy("year_month")
-        .parquet(path)
-    )
+    writer = clustered_by_month(fact).write.mode(mode).partitionBy("year_month")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
