@@ -36,6 +36,11 @@ def with_kpis(totals: DataFrame) -> DataFrame:
     return totals.withColumns(kpi_columns())
 
 
+def row_kpis(fact: DataFrame) -> DataFrame:
+    """Each fact row with the five KPIs of that row alone (null on a zero or null denominator)."""
+    return fact.withColumns(kpi_columns(lives="lives", revenue="revenue", cost="cost", users="users"))
+
+
 def aggregate_kpis(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Totals and KPIs for any grouping keys; a null key value is a group of its own."""
     return with_kpis(fact.groupBy(*keys).agg(*total_expressions())).select(*keys, *ALL_MEASURES)

@@ -15,7 +15,7 @@ from carekpi.functions.text import normalize_text
 from carekpi.schema import FACT_COLUMNS, RAW_TO_CLEAN
 
 
-def _period_to_date(col: Column, dtype: T.DataType) -> Column:
+def parse_period(col: Column, dtype: T.DataType) -> Column:
     """Calendar date of a period value without any time-zone shift."""
     if isinstance(dtype, T.StringType):
         return F.coalesce(
@@ -43,7 +43,7 @@ def clean_columns(raw: DataFrame, keep: tuple[str, ...] = (), flag: bool = False
     """
     df = normalize_headers(raw)
     dtypes = dict((f.name, f.dataType) for f in df.schema.fields)
-    period = _period_to_date(F.col("period_date"), dtypes["period_date"])
+    period = parse_period(F.col("period_date"), dtypes["period_date"])
     cols = {
         "period_date": period,
         "contract_type": normalize_text(F.col("contract_type")),
@@ -61,14 +61,19 @@ def clean_columns(raw: DataFrame, keep: tuple[str, ...] = (), flag: bool = False
     if flag:
         cols["_no_movement"] = rounds_to_zero_cents(F.col("revenue")) & rounds_to_zero_cents(F.col("cost"))
     typed = df.select(*[F.col(k) for k in keep], *[c.alias(n) for n, c in cols.items()])
-    typed = typed.withColumns(
+    typed = calendar_fields(typed)
+    return typed.select(*keep, *FACT_COLUMNS, *(["_no_movement"] if flag else []))
+
+
+def calendar_fields(df: DataFrame, date_col: str = "period_date") -> DataFrame:
+    """Add ``year``, ``month`` and the ``yyyy-MM`` month key; all null when the date is."""
+    return df.withColumns(
         {
-            "year": F.year("period_date"),
-            "month": F.month("period_date"),
-            "year_month": F.date_format("period_date", "yyyy-MM"),
+            "year": F.year(date_col),
+            "month": F.month(date_col),
+            "year_month": F.date_format(date_col, "yyyy-MM"),
         }
     )
-    return typed.select(*keep, *FACT_COLUMNS, *(["_no_movement"] if flag else []))
 
 
 def no_movement() -> Column:

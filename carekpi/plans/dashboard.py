@@ -137,6 +137,6 @@ def dashboard_report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return dashboard_report_json(load_clean_fact(spark, tables_dir), "plan_movements")
 
 
-def write_report_json(document: DataFrame, path: str) -> None:
+def export_report_json(document: DataFrame, path: str) -> None:
     """Write the one-row document as a single UTF-8 text file (non-ASCII kept)."""
     document.coalesce(1).write.mode("overwrite").text(path)

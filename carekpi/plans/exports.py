@@ -37,7 +37,7 @@ class CsvLoadError(ValueError):
     """A bulk load found invalid lines and loaded nothing."""
 
 
-def write_fact_csv(fact: DataFrame, path: str) -> None:
+def export_csv(fact: DataFrame, path: str) -> None:
     """Write the 15 fact columns in fixed order as CSV files, one header line per file."""
     fact.select(*FACT_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
@@ -51,7 +51,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the clean fact to fresh CSV files and return the data lines read back."""
     path = scratch_path(spark, "csv_export")
-    write_fact_csv(load_clean_fact(spark, tables_dir), path)
+    export_csv(load_clean_fact(spark, tables_dir), path)
     return read_csv_lines(spark, path)
 
 
@@ -60,7 +60,7 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     return parse_fact_lines(data_lines(lines))
 
 
-def bulk_load_csv(lines: DataFrame, target_path: str) -> DataFrame:
+def import_csv(lines: DataFrame, target_path: str) -> DataFrame:
     """Load export lines into the fact table at ``target_path``, all or nothing.
 
     The target is first created empty.  Lines are validated in one pass; only
@@ -83,7 +83,7 @@ def csv_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all export lines; on any invalid line the load fails and the (empty) table is returned."""
     target = scratch_path(spark, "csv_bulk_load")
     try:
-        return bulk_load_csv(export_lines(spark, tables_dir), target)
+        return import_csv(export_lines(spark, tables_dir), target)
     except CsvLoadError as err:
         log.warning("bulk load failed: %s", err)
         return read_fact_table(spark, target)
@@ -106,7 +106,7 @@ def csv_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the clean fact, read it back by position, and compare the two as multisets."""
     fact = load_clean_fact(spark, tables_dir)
     path = scratch_path(spark, "csv_round_trip")
-    write_fact_csv(fact, path)
+    export_csv(fact, path)
     # The export must be lossless for every fact row, including rows the
     # relational limits would refuse (no period, over-long text), so values are
     # parsed without those limits and compared exactly; only a line that does

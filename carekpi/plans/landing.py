@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carekpi.session import scratch_path
 from carekpi.sources.tables import workbook_cells, workbook_files
-from carekpi.sources.workbooks import decode_base_sheets, sheet_audit
+from carekpi.sources.workbooks import read_workbooks, sheet_audit
 
 
 def write_landing_table(rows: DataFrame, path: str, mode: str = "append") -> None:
@@ -18,7 +18,7 @@ def workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode sheet base of every inbox workbook and land the rows in a fresh raw table."""
     path = scratch_path(spark, "workbook_landing")
     write_landing_table(
-        decode_base_sheets(workbook_files(spark, tables_dir), workbook_cells(spark, tables_dir)), path, "overwrite"
+        read_workbooks(workbook_files(spark, tables_dir), workbook_cells(spark, tables_dir)), path, "overwrite"
     )
     return spark.read.parquet(path)
 

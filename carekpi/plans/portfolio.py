@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carekpi.operators import aggregates, reports, snapshot, trends
 from carekpi.operators.cleaning import clean_columns, clean_fact
-from carekpi.functions.measures import kpi_columns
 from carekpi.sources.tables import plan_movements
 
 
@@ -27,9 +26,7 @@ def aggregate_kpis(spark: SparkSession, tables_dir: str, keys=("vertical", "stat
 
 def row_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact row with its own five KPIs."""
-    return load_clean_fact(spark, tables_dir).withColumns(
-        kpi_columns(lives="lives", revenue="revenue", cost="cost", users="users")
-    )
+    return aggregates.row_kpis(load_clean_fact(spark, tables_dir))
 
 
 def _as_view(df: DataFrame, name: str) -> DataFrame:

@@ -74,7 +74,7 @@ def _number(cell: Column) -> Column:
     return F.when(cell["cell_type"] == NUMBER_CELL_TYPE, cell["value"].try_cast("double"))
 
 
-def decode_base_sheets(files: DataFrame, cells: DataFrame, keep_file_id: bool = False) -> DataFrame:
+def read_workbooks(files: DataFrame, cells: DataFrame, keep_file_id: bool = False) -> DataFrame:
     """One typed raw row per data row of sheet base that holds at least one kept cell.
 
     Columns are found by header text (any order, any case, padded); other

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from carekpi.plans.incremental import _path_exists
-from carekpi.sources.workbooks import decode_base_sheets
+from carekpi.sources.workbooks import read_workbooks
 
 WORKBOOK_FILE_SCHEMA = T.StructType(
     [
@@ -53,7 +53,7 @@ def land_workbooks(
         if _path_exists(session, landed_path):
             done = session.read.parquet(landed_path).select("_file_id").distinct()
             files = files.join(done, files["file_id"] == done["_file_id"], "left_anti")
-        decoded = decode_base_sheets(files.dropDuplicates(["file_id"]), cells, keep_file_id=True)
+        decoded = read_workbooks(files.dropDuplicates(["file_id"]), cells, keep_file_id=True)
         rows = decoded.withColumnRenamed("file_id", "_file_id")
         rows.write.mode("overwrite").parquet(f"{landed_path}/batch={batch_id}")
 

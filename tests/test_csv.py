@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from carekpi.plans.exports import CsvLoadError, bulk_load_csv, conform_lines, read_csv_lines, write_fact_csv
+from carekpi.plans.exports import CsvLoadError, import_csv, conform_lines, read_csv_lines, export_csv
 from carekpi.schema import FACT_SCHEMA
 from carekpi.sources.csv_lines import HEADER, parse_fact_lines
 
@@ -50,9 +50,9 @@ def test_conform_lines_lists_reasons_in_order(spark):
 def test_bulk_load_all_or_nothing(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="bulk-"), "fact")
     with pytest.raises(CsvLoadError):
-        bulk_load_csv(_lines(spark, GOOD + BAD[:1]), target)
+        import_csv(_lines(spark, GOOD + BAD[:1]), target)
     assert spark.read.schema(FACT_SCHEMA).parquet(target).count() == 0
-    loaded = bulk_load_csv(_lines(spark, GOOD), target)
+    loaded = import_csv(_lines(spark, GOOD), target)
     assert loaded.count() == 2
 
 
@@ -64,7 +64,7 @@ def test_export_round_trip_keeps_awkward_text(spark):
     ]
     fact = spark.createDataFrame(rows, FACT_SCHEMA)
     path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "out")
-    write_fact_csv(fact, path)
+    export_csv(fact, path)
     lines = read_csv_lines(spark, path)
     text = sorted(r.line for r in lines.collect())
     assert text[0] == ",,,,,,,,,,,,,,"

@@ -9,7 +9,7 @@ from carekpi.operators.cleaning import clean_fact
 from carekpi.schema import RAW_MOVEMENT_SCHEMA
 from carekpi.streaming import movements
 from carekpi.streaming.workbooks import land_workbooks
-from carekpi.sources.workbooks import decode_base_sheets
+from carekpi.sources.workbooks import read_workbooks
 from tests.compare import assert_same_rows
 from tests.edge_rows import EDGE_ROWS
 from tests.test_workbooks import made_up_workbooks
@@ -61,5 +61,5 @@ def test_workbook_stream_lands_each_file_once(spark):
     files.where("file_id = 1").write.mode("append").parquet(arrivals)
     files.where("file_id = 3").write.mode("append").parquet(arrivals)
     landed = land_workbooks(spark, arrivals, cells, f"{root}/landed", f"{root}/ckpt")
-    expected = decode_base_sheets(files, cells)
+    expected = read_workbooks(files, cells)
     assert_same_rows(landed, expected.columns, expected.collect())

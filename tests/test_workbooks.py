@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import types as T
 
-from carekpi.sources.workbooks import decode_base_sheets, sheet_audit
+from carekpi.sources.workbooks import read_workbooks, sheet_audit
 
 FILES_SCHEMA = "file_id bigint, file_name string, modified_at timestamp_ntz, size_bytes bigint, date_1904 boolean, sheet_names array<string>"
 CELLS_SCHEMA = T.StructType(
@@ -64,9 +64,9 @@ def made_up_workbooks(spark):
     return files, spark.createDataFrame(cells, CELLS_SCHEMA)
 
 
-def test_decode_base_sheets(spark):
+def test_read_workbooks(spark):
     files, cells = made_up_workbooks(spark)
-    rows = {(r.file_name, r.row_num): r for r in decode_base_sheets(files, cells).collect()}
+    rows = {(r.file_name, r.row_num): r for r in read_workbooks(files, cells).collect()}
     assert sorted(rows) == [("inbox/2024-03/a.xlsx", 2), ("inbox/2024-03/a.xlsx", 3), ("inbox/2024-03/a.xlsx", 5),
                             ("inbox/2024-03/b.xlsx", 2)]
     full = rows[("inbox/2024-03/a.xlsx", 2)]
