@@ -210,3 +210,35 @@ def loss_ratio_forecast(product_months: DataFrame, half_life_months: float = 3.0
         "last_loss_ratio_pct",
         loss_ratio_pct("_wc", "_wr").alias("forecast_loss_ratio_pct"),
     )
+
+
+def forecast_backtest(product_months: DataFrame, half_life_months: float = 3.0, min_months: int = 3) -> DataFrame:
+    """Held-out accuracy of :func:`loss_ratio_forecast`, per plan.
+
+    Each plan-month with at least ``min_months`` earlier observed months is
+    forecast from those earlier months only and compared with its actual loss
+    ratio; the naive forecast (previous observed month's ratio) is scored
+    alongside.  Weights 2 ** (months since the plan's first month / half-life)
+    give the same ratio as the decaying weights of the forecast, since a ratio
+    of weighted sums does not change when every weight is scaled alike.
+    """
+    w = Window.partitionBy("product").orderBy("_mi")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    series = observed_months(product_months).withColumn("_mi", month_index())
+    series = series.withColumn("_rel", F.col("_mi") - F.min("_mi").over(Window.partitionBy("product")))
+    weight = F.pow(F.lit(2.0), F.col("_rel") / F.lit(half_life_months))
+    scored = series.select(
+        "product",
+        "loss_ratio_pct",
+        F.count(F.lit(1)).over(before).alias("_n"),
+        loss_ratio_pct(
+            F.sum(weight * F.col("total_cost")).over(before), F.sum(weight * F.col("total_revenue")).over(before)
+        ).alias("_forecast"),
+        F.lag("loss_ratio_pct").over(w).alias("_naive"),
+    ).where((F.col("_n") >= min_months) & F.col("loss_ratio_pct").isNotNull() & F.col("_forecast").isNotNull())
+    summary = scored.groupBy("product").agg(
+        F.count(F.lit(1)).cast("int").alias("months_tested"),
+        F.avg(F.abs(F.col("_forecast") - F.col("loss_ratio_pct"))).alias("mae_forecast"),
+        F.avg(F.abs(F.col("_naive") - F.col("loss_ratio_pct"))).alias("mae_naive"),
+    )
+    return summary.withColumn("forecast_wins", F.col("mae_forecast") < F.col("mae_naive"))

@@ -84,3 +84,10 @@ def month_partition_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from carekpi.plans.incremental import month_partition_upsert as upsert
 
     return upsert(spark, tables_dir)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of the loss-ratio forecast per plan, against the naive previous-month forecast."""
+    from carekpi.operators.trends import forecast_backtest as backtest
+
+    return backtest(aggregates.product_monthly_kpis(load_clean_fact(spark, tables_dir)))

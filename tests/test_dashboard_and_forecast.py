@@ -54,3 +54,23 @@ def test_forecast_matches_pandas(fact):
         else:
             assert row["forecast_loss_ratio_pct"] == pytest.approx(expected)
     assert got["BETA"]["forecast_month"] == "2024-04" and got["BETA"]["last_month"] == "2024-03"
+
+
+def test_backtest_matches_forecast_on_truncated_history(spark, fact):
+    from pyspark.sql import functions as F
+
+    from carekpi.operators.trends import forecast_backtest
+
+    pm = aggregates.product_monthly_kpis(fact)
+    got = {r["product"]: r for r in forecast_backtest(pm, min_months=1).collect()}
+    # ALFA has January, February and March: February and March are tested.
+    alfa = pm.where(F.col("product") == "ALFA").orderBy("year_month").collect()
+    errors = []
+    for i in (1, 2):
+        history = pm.where((F.col("product") == "ALFA") & (F.col("year_month") < alfa[i].year_month))
+        forecast = loss_ratio_forecast(history, min_months=1).first().forecast_loss_ratio_pct
+        errors.append(abs(forecast - alfa[i].loss_ratio_pct))
+    assert got["ALFA"]["months_tested"] == 2
+    assert got["ALFA"]["mae_forecast"] == pytest.approx(sum(errors) / 2)
+    naive = (abs(alfa[1].loss_ratio_pct - alfa[0].loss_ratio_pct) + abs(alfa[2].loss_ratio_pct - alfa[1].loss_ratio_pct)) / 2
+    assert got["ALFA"]["mae_naive"] == pytest.approx(naive)
