@@ -124,7 +124,9 @@ def sheet_audit(files: DataFrame, cells: DataFrame) -> DataFrame:
     joined = files.select("file_id", "file_name").join(present, "file_id", "left").join(
         heads, "file_id", "left"
     ).join(rows, "file_id", "left")
-    names = F.transform(F.coalesce(F.col("_heads"), F.array().cast("array<struct<col_num:int,h:string>>")), lambda x: x["h"])
+    empty = F.array().cast("array<struct<col_num:int,h:string>>")
+    # Header cells without text name nothing (and would make array_contains null).
+    names = F.filter(F.transform(F.coalesce(F.col("_heads"), empty), lambda x: x["h"]), lambda h: h.isNotNull())
     return joined.select(
         "file_name",
         F.coalesce(F.col("_has"), F.lit(False)).alias("has_base"),

@@ -56,3 +56,22 @@ CASES = [
 def test_job_matches_reference_sql(spark, sf001, job, reference):
     cols, rows = duck_rows(reference, sf001)
     assert_same_rows(job(spark, sf001), cols, rows)
+
+
+ODD_CASES = [c for c in CASES if c[0].__name__ in {
+    "kpi_detail", "monthly_kpis", "product_monthly_kpis", "cost_per_life_change", "lives_change", "product_ranking",
+    "top_cost_alerts", "top_growth_alerts", "deficit_slices", "cleaning_audit", "latest_month_rows",
+}]
+
+
+@pytest.mark.parametrize("job,reference", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_tables(spark, job, reference):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    cols, rows = duck_rows(reference, folder)
+    assert_same_rows(job(spark, folder), cols, rows)
