@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings this library is tuned for.  Shuffle partitions and file split size
 # should be raised with the cluster (about 2-4 tasks per core at 100 TB).
 RECOMMENDED_CONF = {
@@ -32,14 +35,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
     Every table this library writes for its own use goes below it, and
-    ``DataFrame.checkpoint`` uses it to cut lineage.
+    ``DataFrame.checkpoint`` uses it to cut lineage.  When the session names
+    none, a folder below the session's warehouse directory (shared storage
+    on a cluster) is used and a warning is logged.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_carekpi_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
