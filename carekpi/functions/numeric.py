@@ -102,3 +102,61 @@ def rounds_to_zero_cents(raw: Column) -> Column:
     """
     x = raw.cast("double")
     return F.coalesce(~F.isnan(x) & (F.abs(x) < F.lit(0.005)), F.lit(False))
+
+
+# SQL-text forms of the same expressions.  Building a large expression from
+# Column objects costs one JVM round trip per node; parsing one SQL string
+# costs one, which matters for short queries planned many times.
+
+
+def _sql_lit(value: float) -> str:
+    return f"CAST({value!r} AS DOUBLE)"
+
+
+def _scaled_parts_sql(x: str, places: int) -> tuple[str, str]:
+    scale = float(10**places)
+    s_hi, s_lo = _split_const(scale)
+    a = f"abs({x})"
+    p = f"({a} * {_sql_lit(scale)})"
+    t = f"({a} * {_sql_lit(_SPLITTER)})"
+    a_hi = f"({t} - ({t} - {a}))"
+    a_lo = f"({a} - {a_hi})"
+    e = f"(({a_hi} * {_sql_lit(s_hi)} - {p}) + {a_lo} * {_sql_lit(s_hi)})"
+    if s_lo:
+        e = (f"((({a_hi} * {_sql_lit(s_hi)} - {p}) + {a_hi} * {_sql_lit(s_lo)} + {a_lo} * {_sql_lit(s_hi)})"
+             f" + {a_lo} * {_sql_lit(s_lo)})")
+    whole = f"CAST(floor({p}) AS DOUBLE)"
+    units = f"({whole} + CASE WHEN (({p} - {whole}) - {_sql_lit(0.5)}) + {e} >= 0 THEN 1.0D ELSE 0.0D END)"
+    return p, units
+
+
+def round_half_away_sql(column: str, places: int) -> str:
+    """Spark SQL text of :func:`round_half_away` for a column name."""
+    x = f"CAST(`{column}` AS DOUBLE)"
+    p, units = _scaled_parts_sql(x, places)
+    return (
+        f"CASE WHEN isnan({x}) OR {p} >= {_sql_lit(_INTEGRAL_FROM)} THEN {x} + 0.0D "
+        f"ELSE signum({x}) * ({units} / {_sql_lit(float(10**places))}) + 0.0D END"
+    )
+
+
+def to_cents_decimal_sql(column: str, limit: float = 1e13) -> str:
+    """Spark SQL text of :func:`to_cents_decimal` for a column name."""
+    x = f"CAST(`{column}` AS DOUBLE)"
+    _, units = _scaled_parts_sql(x, 2)
+    max_cents = _sql_lit(limit * 100)
+    signed = f"CAST(signum({x}) * least({units}, {max_cents}) AS BIGINT)"
+    return (
+        f"CASE WHEN NOT isnan({x}) AND {units} < {max_cents} "
+        f"THEN CAST(CAST({signed} AS DECIMAL(17,0)) * 0.01BD AS DECIMAL(15,2)) END"
+    )
+
+
+def rounded_column(column: str, places: int) -> Column:
+    """:func:`round_half_away` of a named column, built from one SQL string."""
+    return F.expr(round_half_away_sql(column, places))
+
+
+def cents_column(column: str, limit: float = 1e13) -> Column:
+    """:func:`to_cents_decimal` of a named column, built from one SQL string."""
+    return F.expr(to_cents_decimal_sql(column, limit))

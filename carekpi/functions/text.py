@@ -28,6 +28,23 @@ def strip_outer_whitespace(col: Column) -> Column:
     return F.when(plain, col).otherwise(F.trim(col, F.lit(OUTER_WHITESPACE_CHARS)))
 
 
+def _sql_string(text: str) -> str:
+    return "'" + "".join(f"\\u{ord(ch):04x}" for ch in text) + "'"
+
+
+def normalize_text_sql(column: str) -> str:
+    """Spark SQL text of :func:`normalize_text` for a column name."""
+    c = f"`{column}`"
+    first, last = f"substring({c}, 1, 1)", f"substring({c}, -1, 1)"
+    plain = f"{first} > ' ' AND {first} <= '~' AND {last} > ' ' AND {last} <= '~'"
+    return f"upper(CASE WHEN {plain} THEN {c} ELSE trim(BOTH {_sql_string(OUTER_WHITESPACE_CHARS)} FROM {c}) END)"
+
+
+def normalized_column(column: str) -> Column:
+    """:func:`normalize_text` of a named column, built from one SQL string."""
+    return F.expr(normalize_text_sql(column))
+
+
 def normalize_text(col: Column) -> Column:
     """Strip outer white space and upper-case; accents and Unicode form stay, null stays null."""
     return F.upper(strip_outer_whitespace(col))

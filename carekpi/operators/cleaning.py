@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carekpi.functions.numeric import rounds_to_zero_cents, to_cents_decimal
-from carekpi.functions.text import normalize_text
+from carekpi.functions.numeric import cents_column, rounds_to_zero_cents
+from carekpi.functions.text import normalized_column
 from carekpi.schema import FACT_COLUMNS, RAW_TO_CLEAN
 
 
@@ -46,15 +46,15 @@ def clean_columns(raw: DataFrame, keep: tuple[str, ...] = (), flag: bool = False
     period = parse_period(F.col("period_date"), dtypes["period_date"])
     cols = {
         "period_date": period,
-        "contract_type": normalize_text(F.col("contract_type")),
-        "vertical": normalize_text(F.col("vertical")),
-        "city": normalize_text(F.col("city")),
-        "state": normalize_text(F.col("state")),
-        "region": normalize_text(F.col("region")),
-        "product": normalize_text(F.col("product")),
+        "contract_type": normalized_column("contract_type"),
+        "vertical": normalized_column("vertical"),
+        "city": normalized_column("city"),
+        "state": normalized_column("state"),
+        "region": normalized_column("region"),
+        "product": normalized_column("product"),
         "lives": F.col("lives").try_cast("int"),
-        "revenue": to_cents_decimal(F.col("revenue")),
-        "cost": to_cents_decimal(F.col("cost")),
+        "revenue": cents_column("revenue"),
+        "cost": cents_column("cost"),
         "users": F.col("users").try_cast("int"),
         "procedures": F.col("procedures").try_cast("int"),
     }

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carekpi.functions.measures import is_deficit, loss_ratio_pct
-from carekpi.functions.numeric import round_half_away
+from carekpi.functions.numeric import round_half_away, rounded_column
 from carekpi.operators.aggregates import (
     ALL_MEASURES,
     contract_monthly_kpis,
@@ -52,7 +52,7 @@ def desc(name: str) -> Column:
 
 
 def rounded(name: str, places: int | None = None) -> Column:
-    return round_half_away(F.col(name), ROUNDING[name] if places is None else places).alias(name)
+    return rounded_column(name, ROUNDING[name] if places is None else places).alias(name)
 
 
 def round_report(df: DataFrame, rounding: dict[str, int] | None = None) -> DataFrame:

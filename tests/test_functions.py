@@ -100,3 +100,21 @@ def test_zero_cents_shortcut_agrees_with_conversion(spark):
         F.coalesce(to_cents_decimal(F.col("x")) == 0, F.lit(False)).alias("exact"),
     )
     assert checked.where(F.col("fast") != F.col("exact")).count() == 0
+
+
+def test_sql_text_forms_equal_column_forms(spark):
+    from pyspark.sql import functions as F
+
+    from carekpi.functions.numeric import cents_column, rounded_column
+    from carekpi.functions.text import normalized_column
+
+    nums = [2.675, 1.005, -0.125, 0.005, 1e13, 9999999999999.994, float("nan"), None, -1234.565, 1e17]
+    df = spark.createDataFrame([(v,) for v in nums], "x double")
+    for places in (1, 2, 4):
+        a = [r[0] for r in df.select(round_half_away(F.col("x"), places)).collect()]
+        b = [r[0] for r in df.select(rounded_column("x", places)).collect()]
+        assert [str(v) for v in a] == [str(v) for v in b]
+    assert df.select(to_cents_decimal(F.col("x"))).collect() == df.select(cents_column("x")).collect()
+    texts = ["  são paulo\t", "　x ", "\x1c a\x1f", None, "", "ab", " ", "​ a"]
+    tf = spark.createDataFrame([(v,) for v in texts], "x string")
+    assert tf.select(normalize_text(F.col("x"))).collect() == tf.select(normalized_column("x")).collect()
