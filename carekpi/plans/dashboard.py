@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carekpi.functions.formatting import format_count, format_money, format_percent, format_rate
 from carekpi.operators import aggregates, reports, snapshot
 from carekpi.plans.portfolio import load_clean_fact, monthly_kpis
+from carekpi.session import scratch_path
 
 CARD_LABELS = ("Vidas", "Receita total", "Custo total", "Sinistralidade", "Margem operacional", "Frequencia")
 
@@ -134,7 +135,10 @@ def dashboard_report_json(fact: DataFrame, source_name: str) -> DataFrame:
 
 
 def dashboard_report_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dashboard_report_json(load_clean_fact(spark, tables_dir), "plan_movements")
+    """Write the dashboard document as one UTF-8 JSON file and return it read back (column ``document``)."""
+    path = scratch_path(spark, "dashboard_json")
+    export_report_json(dashboard_report_json(load_clean_fact(spark, tables_dir), "plan_movements"), path)
+    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "document")
 
 
 def export_report_json(document: DataFrame, path: str) -> None:
