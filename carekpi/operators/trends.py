@@ -242,3 +242,34 @@ def forecast_backtest(product_months: DataFrame, half_life_months: float = 3.0,
         F.avg(F.abs(F.col("_naive") - F.col("loss_ratio_pct"))).alias("mae_naive"),
     )
     return summary.withColumn("forecast_wins", F.col("mae_forecast") < F.col("mae_naive"))
+
+
+def cost_per_user_trend(product_months: DataFrame) -> DataFrame:
+    """Split each plan-month's cost per life into price of care and frequency of use.
+
+    cost_per_life = cost_per_user x utilization_rate, where cost_per_user is
+    cost over members who used the plan.  Against the plan's previous observed
+    month, the % changes of both factors show whether a rise in cost per life
+    came from dearer care or from more members using it.
+    """
+    w = _series_window()
+    series = observed_months(product_months).withColumn(
+        "cost_per_user", safe_ratio(F.col("total_cost"), F.col("total_users"))
+    )
+    with_prev = series.withColumns(
+        {
+            "_prev_cpu": F.lag("cost_per_user").over(w),
+            "_prev_util": F.lag("utilization_rate").over(w),
+        }
+    )
+    return with_prev.select(
+        "product",
+        "year_month",
+        "total_lives",
+        "total_users",
+        "cost_per_life",
+        "cost_per_user",
+        "utilization_rate",
+        pct_change("cost_per_user", "_prev_cpu").alias("cost_per_user_change_pct"),
+        pct_change("utilization_rate", "_prev_util").alias("utilization_change_pct"),
+    )

@@ -91,3 +91,10 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     from carekpi.operators.trends import forecast_backtest as backtest
 
     return backtest(aggregates.product_monthly_kpis(load_clean_fact(spark, tables_dir)))
+
+
+def cost_per_user_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per plan and month: cost per using member and utilisation, with their month-over-month changes."""
+    from carekpi.operators.trends import cost_per_user_trend as trend
+
+    return trend(aggregates.product_monthly_kpis(load_clean_fact(spark, tables_dir)))

@@ -146,3 +146,15 @@ SELECT product, CAST(count(*) AS BIGINT) AS n FROM fact WHERE cost IS NOT NULL G
 PLAN_CITY_FOOTPRINT_EXACT_SQL = _with() + """
 SELECT year_month, product, CAST(count(DISTINCT city) AS BIGINT) AS cities FROM fact GROUP BY year_month, product"""
 
+
+COST_PER_USER_TREND_SQL = _with(PRODUCT_MONTHS_CTE, """s AS (
+  SELECT *, CAST(total_cost AS DOUBLE) / NULLIF(CAST(total_users AS DOUBLE), 0) AS cost_per_user
+  FROM pm WHERE year_month IS NOT NULL),
+l AS (
+  SELECT *, lag(cost_per_user) OVER (PARTITION BY product ORDER BY year_month) AS prev_cpu,
+         lag(utilization_rate) OVER (PARTITION BY product ORDER BY year_month) AS prev_util
+  FROM s)""") + """
+SELECT product, year_month, total_lives, total_users, cost_per_life, cost_per_user, utilization_rate,
+       (cost_per_user - prev_cpu) / NULLIF(prev_cpu, 0) * 100.0 AS cost_per_user_change_pct,
+       (utilization_rate - prev_util) / NULLIF(prev_util, 0) * 100.0 AS utilization_change_pct
+FROM l"""

@@ -107,3 +107,14 @@ def test_headline_cards(fact):
     ]
     assert [c.value for c in cards] == ["232", "R$ 13.800,00", "R$ 16.650,00", "120,7%", "-20,7%", "0.293"]
     assert "2024-03" in cards[0].hint
+
+
+def test_cost_per_user_trend_factors_cost_per_life(product_months):
+    rows = {(r.product, r.year_month): r for r in trends.cost_per_user_trend(product_months).collect()}
+    feb = rows[("ALFA", "2024-02")]
+    assert feb.cost_per_user == pytest.approx(11400 / 60) and feb.utilization_rate == pytest.approx(0.5)
+    assert feb.cost_per_user * feb.utilization_rate == pytest.approx(feb.cost_per_life)
+    # January ALFA: cost 8000 over 40 users; utilisation 40 / 100.
+    assert feb.cost_per_user_change_pct == pytest.approx((190 / 200 - 1) * 100)
+    assert feb.utilization_change_pct == pytest.approx((0.5 / 0.4 - 1) * 100)
+    assert rows[("GAMA", "2024-02")].cost_per_user is None
