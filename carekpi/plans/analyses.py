@@ -98,3 +98,9 @@ def cost_per_user_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     from carekpi.operators.trends import cost_per_user_trend as trend
 
     return trend(aggregates.product_monthly_kpis(load_clean_fact(spark, tables_dir)))
+
+
+def plan_lives_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lives gained and lost per plan between consecutive observed months, by region and contract type."""
+    fact = load_clean_fact(spark, tables_dir)
+    return diagnostics.plan_lives_flow(fact, aggregates.product_monthly_kpis(fact))

@@ -158,3 +158,22 @@ SELECT product, year_month, total_lives, total_users, cost_per_life, cost_per_us
        (cost_per_user - prev_cpu) / NULLIF(prev_cpu, 0) * 100.0 AS cost_per_user_change_pct,
        (utilization_rate - prev_util) / NULLIF(prev_util, 0) * 100.0 AS utilization_change_pct
 FROM l"""
+
+PLAN_LIVES_FLOW_SQL = _with(PRODUCT_MONTHS_CTE, """m AS (
+  SELECT * FROM (SELECT product, year_month, lag(year_month) OVER (PARTITION BY product ORDER BY year_month)
+                   AS previous_month FROM pm WHERE year_month IS NOT NULL) WHERE previous_month IS NOT NULL),
+c AS (SELECT product, year_month, region, contract_type, CAST(coalesce(SUM(lives), 0) AS BIGINT) AS lives
+      FROM fact WHERE year_month IS NOT NULL GROUP BY product, year_month, region, contract_type),
+both_months AS (
+  SELECT m.product, m.year_month, m.previous_month, c.region, c.contract_type, c.lives, 0 AS previous_lives
+  FROM m JOIN c ON m.product IS NOT DISTINCT FROM c.product AND m.year_month = c.year_month
+  UNION ALL
+  SELECT m.product, m.year_month, m.previous_month, c.region, c.contract_type, 0, c.lives
+  FROM m JOIN c ON m.product IS NOT DISTINCT FROM c.product AND m.previous_month = c.year_month),
+cell AS (SELECT product, year_month, previous_month, region, contract_type, SUM(lives) AS lives,
+                SUM(previous_lives) AS previous_lives, SUM(lives) - SUM(previous_lives) AS change
+         FROM both_months GROUP BY product, year_month, previous_month, region, contract_type)""") + """
+SELECT product, year_month, previous_month, CAST(SUM(lives) AS BIGINT) AS total_lives,
+       CAST(SUM(previous_lives) AS BIGINT) AS previous_lives,
+       CAST(SUM(greatest(change, 0)) AS BIGINT) AS lives_gained, CAST(SUM(greatest(-change, 0)) AS BIGINT) AS lives_lost
+FROM cell GROUP BY product, year_month, previous_month"""

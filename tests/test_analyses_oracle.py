@@ -15,6 +15,7 @@ from tests.compare import assert_same_rows, duck_rows
 CASES = [
     (analyses.deficit_per_life, sql.DEFICIT_PER_LIFE_SQL),
     (analyses.cost_per_user_trend, sql.COST_PER_USER_TREND_SQL),
+    (analyses.plan_lives_flow, sql.PLAN_LIVES_FLOW_SQL),
     (analyses.contract_mix, sql.CONTRACT_MIX_SQL),
     (analyses.regional_diagnosis, sql.REGIONAL_DIAGNOSIS_SQL),
     (analyses.growth_by_region, sql.GROWTH_BY_REGION_SQL),

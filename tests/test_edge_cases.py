@@ -118,3 +118,17 @@ def test_cost_per_user_trend_factors_cost_per_life(product_months):
     assert feb.cost_per_user_change_pct == pytest.approx((190 / 200 - 1) * 100)
     assert feb.utilization_change_pct == pytest.approx((0.5 / 0.4 - 1) * 100)
     assert rows[("GAMA", "2024-02")].cost_per_user is None
+
+
+def test_plan_lives_flow_law_and_values(fact, product_months):
+    from carekpi.operators.diagnostics import plan_lives_flow
+
+    rows = {(r.product, r.year_month): r for r in plan_lives_flow(fact, product_months).collect()}
+    for r in rows.values():
+        assert r.lives_gained - r.lives_lost == r.total_lives - r.previous_lives
+    # ALFA moved from 60 group + 40 individual lives in January to 120 group lives in February.
+    feb = rows[("ALFA", "2024-02")]
+    assert (feb.previous_month, feb.total_lives, feb.previous_lives, feb.lives_gained, feb.lives_lost) == (
+        "2024-01", 120, 100, 60, 40,
+    )
+    assert ("ALFA", "2024-01") not in rows
