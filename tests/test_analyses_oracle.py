@@ -79,3 +79,29 @@ def test_plan_city_footprint_within_five_percent(spark, sf001):
             assert got[k] == n
         else:
             assert abs(got[k] - n) <= 0.05 * n
+
+
+def test_cost_outliers_approx_between_exact_fences(spark, sf001):
+    """Outlier counts from approximate quartiles lie between those of slightly wider and narrower exact fences."""
+    from pyspark.sql import functions as F
+
+    from carekpi.operators.quantiles import exact_group_quantiles
+    from carekpi.plans.portfolio import load_clean_fact
+
+    fact = load_clean_fact(spark, sf001)
+    q = exact_group_quantiles(fact, "product", "cost", [0.24, 0.26, 0.74, 0.76], ["p24", "p26", "p74", "p76"])
+    fences = q.select(
+        F.col("product").alias("_p"),
+        (F.col("p76") + 1.5 * (F.col("p76") - F.col("p24"))).alias("wide"),
+        (F.col("p74") + 1.5 * (F.col("p74") - F.col("p26"))).alias("narrow"),
+    )
+    counted = fact.join(fences, fact["product"].eqNullSafe(fences["_p"])).groupBy("_p").agg(
+        F.count_if(F.col("cost").cast("double") > F.col("wide")).alias("few"),
+        F.count_if(F.col("cost").cast("double") > F.col("narrow")).alias("many"),
+    )
+    bounds = {r["_p"]: (r["few"], r["many"]) for r in counted.collect()}
+    got = analyses.cost_outliers_approx(spark, sf001).collect()
+    assert got and {r["product"] for r in got} == set(bounds)
+    for r in got:
+        few, many = bounds[r["product"]]
+        assert few <= r["outlier_rows"] <= many
