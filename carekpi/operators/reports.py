@@ -186,7 +186,7 @@ def top_products_by_loss(fact: DataFrame, min_lives: int = 30, k: int = 12) -> D
         .orderBy(desc("loss_ratio_pct"), asc("product"))
         .limit(k)
     )
-    return ranked.select("product", "total_lives", round_half_away(F.col("loss_ratio_pct"), 2).alias("loss_ratio_pct"))
+    return ranked.select("product", "total_lives", rounded_column("loss_ratio_pct", 2).alias("loss_ratio_pct"))
 
 
 def top_cost_alerts(product_months: DataFrame, threshold: float = 10.0, min_lives: int = 30, k: int = 10) -> DataFrame:
@@ -228,7 +228,7 @@ def check_top_slices(fact: DataFrame, detail_of, min_lives: int = 10, k: int = 5
         .orderBy(desc("loss_ratio_pct"), asc("product"), *[asc(c) for c in DETAIL_KEYS if c != "product"])
         .limit(k)
     )
-    return top.select("product", "year_month", round_half_away(F.col("loss_ratio_pct"), 1).alias("loss_ratio_pct"))
+    return top.select("product", "year_month", rounded_column("loss_ratio_pct", 1).alias("loss_ratio_pct"))
 
 
 def check_contract_sample(contract_summary: DataFrame, k: int = 10) -> DataFrame:
@@ -237,8 +237,8 @@ def check_contract_sample(contract_summary: DataFrame, k: int = 10) -> DataFrame
     return top.select(
         "contract_type",
         "year_month",
-        round_half_away(F.col("loss_ratio_pct"), 1).alias("loss_ratio_pct"),
-        round_half_away(F.col("revenue_per_life"), 2).alias("revenue_per_life"),
+        rounded_column("loss_ratio_pct", 1).alias("loss_ratio_pct"),
+        rounded_column("revenue_per_life", 2).alias("revenue_per_life"),
     )
 
 
