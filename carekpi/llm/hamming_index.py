@@ -22,14 +22,10 @@ def gray_rank(fingerprints: np.ndarray) -> np.ndarray:
 class GrayIndex:
     """Index of unsigned 64-bit values."""
 
-    def __init__(self, every: np.ndarray, some: np.ndarray | None = None):
-        """``every`` has the values.  Or the leaves are groups in Gray order: bits set in all, and bits set in any."""
-        if some is None:
-            self.order = np.argsort(gray_rank(every), kind="stable")
-            every = some = every[self.order].astype(np.uint64)
-        else:
-            self.order = np.arange(len(every))
-        self.levels = [(every, some)]
+    def __init__(self, fingerprints: np.ndarray):
+        self.order = np.argsort(gray_rank(fingerprints), kind="stable")
+        leaves = fingerprints[self.order].astype(np.uint64)
+        self.levels = [(leaves, leaves)]  # bits set in all values of a group, and bits set in any
         while len(self.levels[-1][0]) > 1:
             every, some = self.levels[-1]
             if len(every) % 2:

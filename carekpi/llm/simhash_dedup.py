@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,58 +54,58 @@ def fingerprints(docs: DataFrame, shingle: int = 3, text: str = "text") -> DataF
     return docs.mapInArrow(compute, T.StructType([*fields, T.StructField("simhash", T.LongType())]))
 
 
-def _gray_rank() -> Column:
-    """The Gray rank of the column simhash, shifted so that signed order is its order."""
-    rank = F.col("simhash")
-    for shift in (1, 2, 4, 8, 16, 32):
-        rank = rank.bitwiseXOR(F.shiftrightunsigned(rank, shift))
-    return rank.bitwiseXOR(F.lit(-(1 << 63)))
+def finer_masks(mask: int, bits: int) -> list[int]:
+    """Cut the bits outside ``mask`` into one part more than ``bits``, and add each part to it.
+
+    Two values that agree within the mask and differ in at most ``bits`` bits agree in one of the parts, too.
+    """
+    free = [b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(1 << int(b) for b in part) for part in np.array_split(free, bits + 1)]
+
+
+def shared_patterns(distinct: DataFrame, bits: int, group: int = GROUP) -> DataFrame:
+    """Group fingerprints (id, simhash) by masked bit patterns, so that close ones meet in one group at least.
+
+    Patterns that more than ``group`` fingerprints share are made longer until fewer do: with only 13 bits free, no
+    more than 8,192 can.  Fingerprints that share a pattern with no other are left out.
+    """
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
+    rows, masks, small = distinct.select("id", "simhash", F.lit(0).cast("long").alias("mask")), [0], None
+    while True:
+        finer = {m: finer_masks(m, bits) for m in masks}
+        next_masks = F.lit(None)
+        for mask, parts in finer.items():
+            next_masks = F.when(F.col("mask") == signed(mask), F.array(*[F.lit(signed(p)).cast("long") for p in parts])).otherwise(next_masks)
+        spread = rows.select("id", "simhash", F.explode(next_masks).alias("mask")).withColumn("pattern", F.col("simhash").bitwiseAND(F.col("mask")))
+        sizes = spread.groupBy("mask", "pattern").agg(F.count("*").alias("n")).where("n > 1")
+        sized = cut_lineage(spread.join(sizes, ["mask", "pattern"]))
+        done = sized.where(F.col("n") <= group).select("id", "simhash", "mask", "pattern")
+        small = done if small is None else small.unionByName(done)
+        rows, masks = sized.where(F.col("n") > group).select("id", "simhash", "mask"), [p for parts in finer.values() for p in parts]
+        if not rows.take(1):
+            return small
 
 
 def near_links(distinct: DataFrame, bits: int, group: int = GROUP) -> DataFrame:
     """Links that join all fingerprints which chains of at most ``bits`` differing bits join.
 
-    ``distinct`` has one row per fingerprint (simhash) with an id.  In Gray order they are cut into groups of about
-    ``group``.  What the members of each group share makes a small upper index, sent to all executors: 16 bytes for
-    every ``group`` fingerprints.  It tells which groups a fingerprint must be searched in; there an index of the
-    members finds the rest.  A pair is looked for in its later group only.  A group leaves no more links than it saw
-    fingerprints.
+    ``distinct`` has one row per fingerprint (simhash) with an id.  The groups that share a pattern are searched with an
+    index in Gray order, many groups in one task.  A task leaves no more links than it saw fingerprints.
     """
-    total = distinct.count()
-    parts = max(1, -(-total // group))
-    ranked = distinct.select("id", "simhash", _gray_rank().alias("rank"))
-    if parts == 1:
-        grouped = ranked.withColumn("part", F.lit(0))
-    else:
-        grouped = ranked.repartitionByRange(parts, "rank").withColumn("part", F.spark_partition_id())
-    grouped = cut_lineage(grouped.select("id", "simhash", "part"))
-    nodes = grouped.groupBy("part").agg(F.bit_and("simhash").alias("every"), F.bit_or("simhash").alias("some")).orderBy("part").collect()
-    every, some, number = (np.array([r[k] for r in nodes], np.int64) for k in ("every", "some", "part"))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        upper = GrayIndex(every.view(np.uint64), some.view(np.uint64))
-        for batch in batches:
-            part = batch.column("part").to_numpy()
-            row, node = upper.search(batch.column("simhash").to_numpy().view(np.uint64), bits)
-            later = number[node] > part[row]
-            row, node = row[later], node[later]
-            taken = batch.select(["id", "simhash"]).take(pa.array(row))
-            yield with_columns(taken, {"part": pa.array(number[node], pa.int32()), "member": pa.array(np.zeros(len(row), bool))})
-
-    visitors = grouped.mapInArrow(route, "id long, simhash long, part int, member boolean")
-    together = grouped.select("id", "simhash", "part", F.lit(True).alias("member")).unionByName(visitors)
+    buckets = 4 * int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = shared_patterns(distinct, bits, group).select("id", "simhash", F.pmod(F.xxhash64("mask", "pattern"), F.lit(buckets)).alias("bucket"))
 
     def link(rows: pa.Table) -> pa.Table:
-        ids, values = rows.column("id").to_numpy(), rows.column("simhash").to_numpy().view(np.uint64)
-        member = rows.column("member").to_numpy()
-        index, own = GrayIndex(values[member]), ids[member]
+        values, first = np.unique(rows.column("simhash").to_numpy().view(np.uint64), return_index=True)
+        ids = rows.column("id").to_numpy()[first]
+        index = GrayIndex(values)
         a, b = np.empty(0, np.int64), np.empty(0, np.int64)
         for start in range(0, len(ids), 4096):
             query, value = index.search(values[start : start + 4096], bits)
-            a, b = local_forest(np.concatenate([a, ids[start + query]]), np.concatenate([b, own[value]]))
+            a, b = local_forest(np.concatenate([a, ids[start + query]]), np.concatenate([b, ids[value]]))
         return pa.table({"a": a, "b": b})
 
-    return together.groupBy("part").applyInArrow(link, "a long, b long")
+    return grouped.groupBy("bucket").applyInArrow(link, "a long, b long")
 
 
 def simhash_groups(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
