@@ -9,6 +9,7 @@ are met.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -20,19 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carekpi.llm.batches import by_bytes, with_columns
-from carekpi.llm.word_pieces import PieceTable, drops_white_space, load_spec, read_tokenizer, special_tokens, tokenizer_path
+from carekpi.llm.word_pieces import PieceTable, byte_characters, drops_white_space, load_spec, read_tokenizer, special_tokens, tokenizer_path
 
 END = "\x00"  # stands for the end-of-word suffix; no mapped byte is this character
 BATCH_BYTES = 2 << 20
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
-
-
 class Encoder:
     """Token ids of single pieces by backtracking."""
 
@@ -112,7 +106,7 @@ class Encoder:
         return [self.ids[t] for t in found]
 
     def packed(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(self.tokens(p), "<u4").tobytes() for p in pieces]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self.tokens, pieces)]
 
 
 class Decoder:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-from carekpi.llm.word_pieces import PieceTable, drops_white_space, load_spec, special_tokens
+from carekpi.llm.word_pieces import PieceTable, byte_characters, drops_white_space, load_spec, special_tokens
 
 
 @lru_cache(maxsize=2)
@@ -21,26 +21,28 @@ def library_tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
-def library_ids(content: str, texts: list[str]) -> list[list[int]]:
-    return [e.ids for e in library_tokenizer(content).encode_batch_fast(texts, add_special_tokens=False)]
+def _piece_ids(content: str) -> Callable[[str], list[int]]:
+    """Ids of one piece that is normalized and split off already: only the library's BPE model is left to run."""
+    model, table = library_tokenizer(content).model, str.maketrans(dict(enumerate(byte_characters())))
+    return lambda piece: [t.id for t in model.tokenize(piece.encode("utf-8", "replace").decode("latin-1").translate(table))]
 
 
 @lru_cache(maxsize=2)
 def id_encoder(content: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids as packed little-endian unsigned 32-bit integers."""
     spec = load_spec(content)
-    pack = lambda ids: np.array(ids, "<u4").tobytes()
+    pack = lambda ids: struct.pack(f"<{len(ids)}I", *ids)
     if not drops_white_space(spec):
-        return lambda texts: [pack(ids) for ids in library_ids(content, texts)]
-    special = {t: pack([i]) for t, i in special_tokens(spec).items()}
-    return PieceTable(lambda pieces: [pack(ids) for ids in library_ids(content, pieces)], b"".join, special).values
+        return lambda texts: [pack(e.ids) for e in library_tokenizer(content).encode_batch_fast(texts, add_special_tokens=False)]
+    special, ids = {t: pack([i]) for t, i in special_tokens(spec).items()}, _piece_ids(content)
+    return PieceTable(lambda pieces: [pack(ids(p)) for p in pieces], b"".join, special).values
 
 
 @lru_cache(maxsize=2)
 def length_encoder(content: str) -> Callable[[list[str]], list[int]]:
     """A function from texts to their numbers of tokens."""
     spec = load_spec(content)
-    lengths = lambda texts: [len(e) for e in library_tokenizer(content).encode_batch_fast(texts, add_special_tokens=False)]
     if not drops_white_space(spec):
-        return lengths
-    return PieceTable(lengths, sum, dict.fromkeys(special_tokens(spec), 1)).values
+        return lambda texts: [len(e) for e in library_tokenizer(content).encode_batch_fast(texts, add_special_tokens=False)]
+    ids = _piece_ids(content)
+    return PieceTable(lambda pieces: [len(ids(p)) for p in pieces], sum, dict.fromkeys(special_tokens(spec), 1)).values

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable
 from itertools import chain
@@ -18,6 +19,7 @@ import regex
 
 SPACES = "\t-\r \x85\xa0  -     　"
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
+_ASCII_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")  # the same for ASCII chunks, but faster
 _BLANKS = regex.compile(f"[{SPACES}]+")
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -55,50 +57,75 @@ def chunks(text: str) -> list[str]:
 
 def normalize(text: str) -> str:
     """NFC and lower case, character by character (a final sigma is no special case)."""
+    if text.isascii():
+        return text.lower()
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+def pieces(chunk: str) -> list[str]:
+    """The pieces of a chunk without special tokens."""
+    chunk = normalize(chunk)
+    if chunk.isalpha():
+        return [chunk]
+    return (_ASCII_PIECES if chunk.isascii() else _PIECES).findall(chunk)
+
+
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in plain else chr(next(others)) for b in range(256)]
+
+
 class PieceTable:
     """Values of texts, put together from the values of their chunks.
 
     ``encode`` gives the values of a list of pieces, ``join`` puts several values together.  Special tokens keep
-    their own value in ``special``.  At most ``limit`` chunks and as many pieces are kept; then the table starts
-    anew, which costs time but changes no result.
+    their own value in ``special``.  The first ``limit`` chunks and pieces are kept, which with words are the frequent
+    ones; values of later ones are forgotten after each call and worked out again when needed.
     """
 
     def __init__(self, encode: Callable[[list[str]], list], join: Callable, special: dict, limit: int = 300_000):
         self.encode, self.join, self.special, self.limit = encode, join, special, limit
         self.chunks: dict[str, object] = {}
         self.pieces: dict[str, object] = {}
-        names = sorted(special, key=len, reverse=True)
-        self.is_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")") if names else None
+        self.is_special = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")")
 
     def split(self, chunk: str) -> list[str]:
-        if self.is_special and self.is_special.search(chunk):
+        if any(s in chunk for s in self.special):
             parts = self.is_special.split(chunk)
-            return list(chain.from_iterable([p] if p in self.special else _PIECES.findall(normalize(p)) for p in parts))
-        return _PIECES.findall(normalize(chunk))
+            return list(chain.from_iterable([p] if p in self.special else pieces(p) for p in parts))
+        return pieces(chunk)
 
     def values(self, texts: list[str]) -> list:
         """The value of each text; new pieces of all texts are encoded in one call."""
-        split = [chunks(t) for t in texts]
-        wanted = set(chain.from_iterable(split))
-        new = wanted.difference(self.chunks)
-        if len(new) + len(self.chunks) > self.limit:
-            self.chunks, new = {}, wanted
-        if new:
-            cut = {c: self.split(c) for c in new}
-            pieces = set(chain.from_iterable(cut.values()))
-            unknown = pieces.difference(self.pieces)
-            if len(unknown) + len(self.pieces) > self.limit:
-                self.pieces, unknown = {}, pieces
-            ordinary = [p for p in unknown if p not in self.special]
-            self.pieces.update(zip(ordinary, self.encode(ordinary), strict=True))
-            self.pieces.update((p, self.special[p]) for p in unknown if p in self.special)
-            piece = self.pieces.__getitem__
-            self.chunks.update((c, self.join(map(piece, parts))) for c, parts in cut.items())
-        chunk = self.chunks.__getitem__
-        return [self.join(map(chunk, c)) for c in split]
+        known, found, gaps = self.chunks.get, [], []
+        for text in texts:
+            parts = chunks(text)
+            values = list(map(known, parts))
+            places = [i for i, v in enumerate(values) if v is None]
+            found.append(values)
+            gaps.append((places, [parts[i] for i in places]))
+        new = self._new_chunks({c for _, parts in gaps for c in parts})
+        for values, (places, parts) in zip(found, gaps, strict=True):
+            for i, part in zip(places, parts, strict=True):
+                values[i] = new[part]
+        if len(self.chunks) < self.limit:
+            self.chunks.update(new)
+        return list(map(self.join, found))
+
+    def _new_chunks(self, new: set[str]) -> dict:
+        split = {c: self.split(c) for c in new}
+        unknown = {p for parts in split.values() for p in parts if p not in self.pieces}
+        ordinary = list(unknown.difference(self.special))
+        self.pieces.update(zip(ordinary, self.encode(ordinary), strict=True))
+        self.pieces.update((p, self.special[p]) for p in unknown.intersection(self.special))
+        piece = self.pieces.__getitem__
+        values = {c: piece(parts[0]) if len(parts) == 1 else self.join(map(piece, parts)) for c, parts in split.items()}
+        if len(self.pieces) > self.limit:
+            for p in unknown:
+                del self.pieces[p]
+        return values
 
 
 def special_tokens(spec: dict) -> dict[str, int]:
