@@ -31,6 +31,13 @@ def total_expressions() -> list[Column]:
     ]
 
 
+def exact_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lives, revenue and cost for any grouping keys, money as exact decimals."""
+    return fact.groupBy(*keys).agg(
+        F.sum("lives").alias("total_lives"), F.sum("revenue").alias("total_revenue"), F.sum("cost").alias("total_cost")
+    )
+
+
 def with_kpis(totals: DataFrame) -> DataFrame:
     """Append the five KPIs computed from the total_* columns."""
     return totals.withColumns(kpi_columns())

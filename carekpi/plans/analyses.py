@@ -65,10 +65,10 @@ def state_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = load_clean_fact(spark, tables_dir)
     grains = {
-        "detail": aggregates.kpi_detail(fact),
-        "product": aggregates.product_monthly_kpis(fact),
-        "region": aggregates.region_monthly_kpis(fact),
-        "contract": aggregates.contract_monthly_kpis(fact),
+        "detail": aggregates.exact_totals(fact, aggregates.DETAIL_KEYS),
+        "product": aggregates.exact_totals(fact, ["year_month", "product"]),
+        "region": aggregates.exact_totals(fact, ["year_month", "region"]),
+        "contract": aggregates.exact_totals(fact, ["year_month", "contract_type"]),
     }
     return audits.grain_reconciliation(fact, grains)
 

@@ -11,7 +11,7 @@ from carekpi.plans.loads import read_fact_table, write_fact_table
 from carekpi.plans.portfolio import load_clean_fact
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA
 from carekpi.session import scratch_path
-from carekpi.sources.csv_lines import HEADER, data_lines, parse_fact_lines
+from carekpi.sources.csv_lines import data_lines, parse_fact_lines
 from carekpi.sources.tables import export_lines
 
 log = logging.getLogger(__name__)
@@ -43,9 +43,15 @@ def export_csv(fact: DataFrame, path: str) -> None:
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Data lines of CSV files as text, header lines dropped (``line`` column)."""
-    text = spark.read.text(path).withColumnRenamed("value", "line")
-    return text.where(F.regexp_replace("line", "^\\ufeff", "") != HEADER)
+    """The records of exported CSV files as text (column ``line``), header lines dropped.
+
+    A record whose quoted text holds line breaks stays one row.
+    """
+    marker = "\x01"  # tells an empty text from a null while reading
+    options = CSV_WRITE_OPTIONS | {"multiLine": "true", "emptyValue": marker}
+    fields = spark.read.schema(", ".join(f"{c} string" for c in FACT_COLUMNS)).options(**options).csv(path)
+    texts = [F.when(F.col(c) == marker, "").otherwise(F.col(c)).alias(c) for c in FACT_COLUMNS]
+    return fields.select(F.to_csv(F.struct(*texts), CSV_WRITE_OPTIONS).alias("line"))
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

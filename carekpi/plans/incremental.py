@@ -14,9 +14,10 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carekpi.operators.cleaning import clean_columns
-from carekpi.plans.loads import read_fact_table, write_fact_table
+from carekpi.plans.loads import clustered_by_month, read_fact_table, write_fact_table
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA
 from carekpi.session import cut_lineage, scratch_path
 from carekpi.sources.tables import plan_movements
@@ -47,25 +48,36 @@ def landed_schema_columns() -> list[str]:
 def refresh_months(raw_batch: DataFrame, landed_path: str, fact_path: str) -> list:
     """Land one batch of whole source files and rebuild the months its kept rows touch.
 
-    Returns the list of rebuilt months.
+    The batch's rows go to a folder named after its files.  Its files count as landed only once the months are rebuilt:
+    a batch that was stopped in between is done again in full, and replaces what it had written.  Returns the list of
+    rebuilt months.
     """
     spark = raw_batch.sparkSession
+    rows_path, done_path = f"{landed_path}/rows", f"{landed_path}/done"
     typed = clean_columns(raw_batch, keep=("source_file", "source_row"), flag=True)
-    if _path_exists(spark, landed_path):
-        seen = spark.read.parquet(landed_path).select("source_file").distinct()
-        typed = typed.join(seen, "source_file", "left_anti")
+    done = spark.read.schema("source_file string, batch string").parquet(done_path) if _path_exists(spark, done_path) else None
+    if done is not None:
+        typed = typed.join(done.select("source_file"), "source_file", "left_anti")
     batch = cut_lineage(typed.select(*landed_schema_columns()))
-    touched = [r[0] for r in batch.where(~F.col("_no_movement")).select("year_month").distinct().collect()]
-    if batch.isEmpty():
-        return []
-    batch.write.mode("append").partitionBy("year_month").parquet(landed_path)
-    if not touched:
+    files = batch.select("source_file").distinct()
+    known = files.agg(F.count("*").alias("n"), F.sum(F.xxhash64("source_file").cast("decimal(38,0)")).alias("h")).first()
+    if not known.n:
         return []
-    landed = spark.read.parquet(landed_path)
-    rebuilt = landed.where(month_filter(touched) & ~F.col("_no_movement")).select(
-        *[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]
-    )
-    write_fact_table(rebuilt, fact_path, dynamic=True)
+    name = f"{known.n}_{known.h}"
+    touched = [r[0] for r in batch.where(~F.col("_no_movement")).select("year_month").distinct().collect()]
+    clustered_by_month(batch, landed_schema_columns()).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("year_month").parquet(f"{rows_path}/batch={name}")
+    if touched:
+        landed = spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("batch", T.StringType())])).parquet(rows_path)
+        whole = F.col("batch") == name
+        if done is not None:
+            whole = whole | F.col("batch").isin([r[0] for r in done.select("batch").distinct().collect()])
+        rebuilt = landed.where(whole & month_filter(touched) & ~F.col("_no_movement")).select(
+            *[F.col(f.name).cast(f.dataType) for f in FACT_SCHEMA.fields]
+        )
+        write_fact_table(rebuilt, fact_path, dynamic=True)
+    files.coalesce(1).write.mode("overwrite").parquet(f"{done_path}/batch={name}")
     log.info("rebuilt months %s", sorted(touched, key=lambda m: (m is None, m)))
     return touched
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekpi.operators import aggregates, reports
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 LAYOUT_SORT = ("product", "region", "contract_type")
 
 
-def clustered_by_month(fact: DataFrame) -> DataFrame:
+def clustered_by_month(fact: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Range-partition rows on (month, plan, region, contract type, tie-breaker) and sort them.
 
     Each task then writes one or two month folders with files sorted by plan,
@@ -31,7 +31,7 @@ def clustered_by_month(fact: DataFrame) -> DataFrame:
     """
     keys = [F.col(c).asc_nulls_last() for c in ("year_month", *LAYOUT_SORT)]
     tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
-    tagged = fact.select(*FACT_COLUMNS).withColumn("_tie", tie)
+    tagged = fact.select(*(columns or FACT_COLUMNS)).withColumn("_tie", tie)
     return tagged.repartitionByRange(*keys, F.col("_tie")).sortWithinPartitions(*keys).drop("_tie")
 
 
@@ -41,10 +41,9 @@ def write_fact_table(fact: DataFrame, path: str, mode: str = "overwrite", dynami
     ``overwrite`` replaces the whole table, or with ``dynamic`` only the months
     present in ``fact``; ``ignore`` creates it only if absent.
     """
-    writer = clustered_by_month(fact).write.mode(mode).partitionBy("year_month")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    # Said every time, since sessions may have either as their default.
+    kind = "dynamic" if dynamic else "static"
+    clustered_by_month(fact).write.mode(mode).option("partitionOverwriteMode", kind).partitionBy("year_month").parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str) -> DataFrame:
@@ -72,19 +71,12 @@ class LoadReport:
 def load_clean_fact_table(spark: SparkSession, movements: DataFrame, path: str) -> tuple[DataFrame, LoadReport]:
     """Clean landed movements, replace the stored table, register views and run the load checks.
 
-    The cleaning counts are observed during the write itself (no second pass
-    over the input); the stored row count and the two sample checks read the
-    table back.
+    The cleaning counts come from a pass of their own, which reads two columns: the write samples its input before it
+    sorts it, so that counts taken on the way would hold rows twice.
     """
-    obs = Observation("cleaning")
-    typed = clean_columns(movements, flag=True).withColumnRenamed("_no_movement", "_dropped")
-    observed = typed.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("_dropped")).alias("rows_dropped"),
-    )
-    write_fact_table(observed.where(~F.col("_dropped")).drop("_dropped"), path)
-    counts = obs.get
+    typed = clean_columns(movements, flag=True)
+    counts = typed.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_no_movement")).alias("rows_dropped")).first()
+    write_fact_table(typed.where(~F.col("_no_movement")).drop("_no_movement"), path)
     stored = read_fact_table(spark, path)
     register_views(stored)
     stored_rows = stored.count()

@@ -44,6 +44,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_carekpi_checkpoints"
+        if not sc.master.startswith("local") and root.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         log.warning("spark.checkpoint.dir is not set; using %s", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -56,7 +56,8 @@ def header_map(cells: DataFrame) -> DataFrame:
 
 def _period(cell: Column, date_1904: Column) -> Column:
     value, ctype, fmt = cell["value"], cell["cell_type"], cell["number_format"]
-    serial = F.floor(value.try_cast("double"))
+    number = value.try_cast("double")
+    serial = F.when(F.abs(number) < 3_000_000, F.floor(number))  # beyond, no calendar date is left
     epoch = F.when(date_1904, F.lit(EPOCH_1904)).otherwise(F.lit(EPOCH_1900)).cast("date")
     from_serial = F.date_add(epoch, serial.cast("int"))
     iso = F.when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(value, "yyyy-MM-dd"))
@@ -98,11 +99,11 @@ def read_workbooks(files: DataFrame, cells: DataFrame, keep_file_id: bool = Fals
         F.col("row_num").cast("int").alias("row_num"),
         _period(F.col("periodo"), F.col("date_1904")).alias("period_date"),
         *[_text(F.col(h)).alias(HEADER_COLUMNS[h]) for h in TEXT_HEADERS],
-        _number(F.col("vidas")).cast("bigint").alias("lives"),
+        _number(F.col("vidas")).try_cast("bigint").alias("lives"),
         _number(F.col("receita")).alias("revenue"),
         _number(F.col("custo")).alias("cost"),
-        _number(F.col("usuarios")).cast("bigint").alias("users"),
-        _number(F.col("procedimentos")).cast("bigint").alias("procedures"),
+        _number(F.col("usuarios")).try_cast("bigint").alias("users"),
+        _number(F.col("procedimentos")).try_cast("bigint").alias("procedures"),
     )
 
 

@@ -5,16 +5,18 @@ are read as a file stream; the streaming source's checkpointed log gives each
 arrival to exactly one micro-batch.  ``foreachBatch`` decodes the batch's
 workbooks from their cells and writes them to the batch's own folder of the
 landed table with overwrite, so a batch replayed after a failure replaces its
-own output instead of adding to it.  File ids landed by earlier batches are
+own output instead of adding to it.  File ids landed by other batches are
 skipped, so a re-delivered file is never landed twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carekpi.plans.incremental import _path_exists
+from carekpi.session import cut_lineage
 from carekpi.sources.workbooks import read_workbooks
 
 WORKBOOK_FILE_SCHEMA = T.StructType(
@@ -51,9 +53,12 @@ def land_workbooks(
         session = batch.sparkSession
         files = batch
         if _path_exists(session, landed_path):
-            done = session.read.parquet(landed_path).select("_file_id").distinct()
+            # A replayed batch must not take its own earlier output for files that others landed.
+            landed = session.read.schema("_file_id long, batch long").parquet(landed_path)
+            done = landed.where(F.col("batch") != batch_id).select("_file_id").distinct()
             files = files.join(done, files["file_id"] == done["_file_id"], "left_anti")
-        decoded = read_workbooks(files.dropDuplicates(["file_id"]), cells, keep_file_id=True)
+        files = cut_lineage(files.dropDuplicates(["file_id"]))
+        decoded = read_workbooks(files, cells.join(files.select("file_id"), "file_id", "left_semi"), keep_file_id=True)
         rows = decoded.withColumnRenamed("file_id", "_file_id")
         rows.write.mode("overwrite").parquet(f"{landed_path}/batch={batch_id}")
 
