@@ -127,7 +127,7 @@ def train(labelled: DataFrame, sample: int = 400) -> Model | None:
         return pa.table({"lang": pa.array([key[0].as_py()]), "runs": pa.array([runs.tobytes()]), "n": pa.array([n.tobytes()])})
 
     counted = texts.groupBy("lang").applyInArrow(count, "lang string, runs binary, n binary").collect()
-    counts = {r.lang: (np.frombuffer(r.runs, np.uint32), np.frombuffer(r.n, np.int64)) for r in counted}
+    counts = {r.lang: (np.frombuffer(r.runs, np.uint32), np.frombuffer(r.n, np.int64)) for r in counted if r.runs}
     return build_model(counts) if counts else None
 
 

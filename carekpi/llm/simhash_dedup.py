@@ -73,10 +73,8 @@ def shared_patterns(distinct: DataFrame, bits: int, group: int = GROUP) -> DataF
     rows, masks, small = distinct.select("id", "simhash", F.lit(0).cast("long").alias("mask")), [0], None
     while True:
         finer = {m: finer_masks(m, bits) for m in masks}
-        next_masks = F.lit(None)
-        for mask, parts in finer.items():
-            next_masks = F.when(F.col("mask") == signed(mask), F.array(*[F.lit(signed(p)).cast("long") for p in parts])).otherwise(next_masks)
-        spread = rows.select("id", "simhash", F.explode(next_masks).alias("mask")).withColumn("pattern", F.col("simhash").bitwiseAND(F.col("mask")))
+        table = distinct.sparkSession.createDataFrame([(signed(m), signed(p)) for m, parts in finer.items() for p in parts], "mask long, finer long")
+        spread = rows.join(F.broadcast(table), "mask").select("id", "simhash", F.col("finer").alias("mask")).withColumn("pattern", F.col("simhash").bitwiseAND(F.col("mask")))
         sizes = spread.groupBy("mask", "pattern").agg(F.count("*").alias("n")).where("n > 1")
         sized = cut_lineage(spread.join(sizes, ["mask", "pattern"]))
         done = sized.where(F.col("n") <= group).select("id", "simhash", "mask", "pattern")
