@@ -67,8 +67,10 @@ def shared_patterns(distinct: DataFrame, bits: int, group: int = GROUP) -> DataF
     """Group fingerprints (id, simhash) by masked bit patterns, so that close ones meet in one group at least.
 
     Patterns that more than ``group`` fingerprints share are made longer until fewer do: with only 13 bits free, no
-    more than 8,192 can.  Fingerprints that share a pattern with no other are left out.
+    more than 8,192 can, so ``group`` may not be less.  Fingerprints that share a pattern with no other are left out.
     """
+    if group < 1 << 13:
+        raise ValueError("a group must hold 8,192 fingerprints at least")
     signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
     rows, masks, small = distinct.select("id", "simhash", F.lit(0).cast("long").alias("mask")), [0], None
     while True:
