@@ -2,12 +2,11 @@
 
 from carekpi.functions.formatting import format_count, format_money, format_percent, format_rate
 from carekpi.functions.measures import KPI_COLUMNS, is_deficit, kpi_columns, safe_ratio
-from carekpi.functions.numeric import cents_are_zero, round_half_away, rounds_to_zero_cents, to_cents_decimal
+from carekpi.functions.numeric import round_half_away, rounds_to_zero_cents, to_cents_decimal
 from carekpi.functions.text import normalize_text, strip_outer_whitespace
 
 __all__ = [
     "KPI_COLUMNS",
-    "cents_are_zero",
     "format_count",
     "format_money",
     "format_percent",

@@ -86,11 +86,6 @@ def to_cents_decimal(col: Column, limit: float = 1e13) -> Column:
     return F.when(ok, as_decimal)
 
 
-def cents_are_zero(amount: Column) -> Column:
-    """True only for a non-null amount equal to zero; null is never zero."""
-    return F.coalesce(amount == F.lit(0), F.lit(False))
-
-
 def rounds_to_zero_cents(raw: Column) -> Column:
     """True when a raw double amount converts to 0.00 (see :func:`to_cents_decimal`).
 

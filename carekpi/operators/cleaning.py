@@ -76,14 +76,6 @@ def calendar_fields(df: DataFrame, date_col: str = "period_date") -> DataFrame:
     )
 
 
-def no_movement() -> Column:
-    """Revenue and cost both exactly zero after conversion; null never counts as zero.
-
-    Reads the ``_no_movement`` flag of :func:`clean_columns` when present.
-    """
-    return F.col("_no_movement")
-
-
 def drop_no_movement(typed: DataFrame) -> DataFrame:
     """Drop rows without movement (even when they carry lives) and the flag itself."""
     return typed.where(~F.col("_no_movement")).drop("_no_movement")

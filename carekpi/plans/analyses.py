@@ -24,8 +24,7 @@ def regional_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def growth_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fact = load_clean_fact(spark, tables_dir)
-    return diagnostics.growth_by_region(fact, aggregates.product_monthly_kpis(fact))
+    return diagnostics.growth_by_region(load_clean_fact(spark, tables_dir))
 
 
 def cost_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,5 +101,9 @@ def cost_per_user_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plan_lives_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lives gained and lost per plan between consecutive observed months, by region and contract type."""
-    fact = load_clean_fact(spark, tables_dir)
-    return diagnostics.plan_lives_flow(fact, aggregates.product_monthly_kpis(fact))
+    return diagnostics.plan_lives_flow(load_clean_fact(spark, tables_dir))
+
+
+def mix_adjusted_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group and individual contracts per month, compared over the same mix of regions and plans."""
+    return diagnostics.mix_adjusted_contracts(load_clean_fact(spark, tables_dir))

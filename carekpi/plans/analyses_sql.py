@@ -30,21 +30,24 @@ SELECT r.year_month, r.region, r.total_lives, r.revenue_per_life, r.utilization_
 FROM r LEFT JOIN m ON r.year_month = m.year_month
 WHERE r.year_month IS NOT NULL"""
 
-GROWTH_BY_REGION_SQL = _with(PRODUCT_MONTHS_CTE, """lc AS (
+# Plan-months that grew with high loss, and the month before each.
+GROWTH_MONTHS_CTES = _with(PRODUCT_MONTHS_CTE, """lc AS (
   SELECT product, year_month, total_lives, loss_ratio_pct,
          lag(total_lives) OVER (PARTITION BY product ORDER BY year_month) AS previous_lives,
          lag(year_month) OVER (PARTITION BY product ORDER BY year_month) AS previous_month
   FROM pm WHERE year_month IS NOT NULL),
-pairs AS (SELECT product, year_month, previous_month FROM lc
-          WHERE loss_ratio_pct > 90 AND previous_lives IS NOT NULL AND total_lives > previous_lives),
+growth AS (SELECT product, year_month, previous_month FROM lc
+           WHERE loss_ratio_pct > 90 AND previous_lives IS NOT NULL AND total_lives > previous_lives)""")
+
+GROWTH_BY_REGION_SQL = GROWTH_MONTHS_CTES + """,
 reg AS (SELECT product, year_month, region, CAST(coalesce(SUM(lives), 0) AS BIGINT) AS lives
         FROM fact GROUP BY product, year_month, region),
 both_months AS (
   SELECT p.product, p.year_month, p.previous_month, r.region, r.lives, CAST(0 AS BIGINT) AS previous_lives
-  FROM pairs p JOIN reg r ON p.product IS NOT DISTINCT FROM r.product AND p.year_month = r.year_month
+  FROM growth p JOIN reg r ON p.product IS NOT DISTINCT FROM r.product AND p.year_month = r.year_month
   UNION ALL
   SELECT p.product, p.year_month, p.previous_month, r.region, CAST(0 AS BIGINT), r.lives
-  FROM pairs p JOIN reg r ON p.product IS NOT DISTINCT FROM r.product AND p.previous_month = r.year_month)""") + """
+  FROM growth p JOIN reg r ON p.product IS NOT DISTINCT FROM r.product AND p.previous_month = r.year_month)
 SELECT product, year_month, previous_month, region, CAST(SUM(lives) AS BIGINT) AS lives,
        CAST(SUM(previous_lives) AS BIGINT) AS previous_lives,
        CAST(SUM(lives) - SUM(previous_lives) AS BIGINT) AS lives_change
@@ -177,3 +180,22 @@ SELECT product, year_month, previous_month, CAST(SUM(lives) AS BIGINT) AS total_
        CAST(SUM(previous_lives) AS BIGINT) AS previous_lives,
        CAST(SUM(greatest(change, 0)) AS BIGINT) AS lives_gained, CAST(SUM(greatest(-change, 0)) AS BIGINT) AS lives_lost
 FROM cell GROUP BY product, year_month, previous_month"""
+
+MIX_ADJUSTED_CONTRACTS_SQL = _with(f"g AS ({_grain('year_month, region, product, contract_type')})", """cells AS (
+  SELECT a.year_month, a.total_lives + b.total_lives AS w, a.revenue_per_life AS ra, a.cost_per_life AS ca,
+         b.revenue_per_life AS rb, b.cost_per_life AS cb
+  FROM g a JOIN g b ON a.year_month = b.year_month AND a.region IS NOT DISTINCT FROM b.region
+    AND a.product IS NOT DISTINCT FROM b.product AND a.contract_type = 'COLETIVO' AND b.contract_type = 'INDIVIDUAL'
+  WHERE a.total_lives > 0 AND b.total_lives > 0 AND a.total_revenue + a.total_cost + b.total_revenue + b.total_cost IS NOT NULL),
+types AS (
+  SELECT year_month, 'COLETIVO' AS contract_type, w, ra AS r, ca AS c FROM cells
+  UNION ALL SELECT year_month, 'INDIVIDUAL', w, rb, cb FROM cells)""") + """
+SELECT year_month, contract_type, count(*) AS cells, CAST(sum(w) AS BIGINT) AS weight_lives,
+       sum(w * r) / sum(w) AS adjusted_revenue_per_life, sum(w * c) / sum(w) AS adjusted_cost_per_life,
+       sum(w * c) / NULLIF(sum(w * r), 0) * 100 AS adjusted_loss_ratio_pct
+FROM types GROUP BY year_month, contract_type"""
+
+CSV_FACT_TRANSFER_SQL = _with() + """
+SELECT * FROM fact WHERE period_date IS NOT NULL AND coalesce(length(state), 0) <= 2
+  AND greatest(coalesce(length(city), 0), coalesce(length(product), 0)) <= 120
+  AND greatest(coalesce(length(contract_type), 0), coalesce(length(vertical), 0), coalesce(length(region), 0)) <= 50"""

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carekpi.plans.loads import read_fact_table, write_fact_table
 from carekpi.plans.portfolio import load_clean_fact
-from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA
+from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA, TEXT_LIMITS
 from carekpi.session import scratch_path
 from carekpi.sources.csv_lines import data_lines, parse_fact_lines
 from carekpi.sources.tables import export_lines
@@ -108,6 +108,27 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def fits_fact_table() -> Column:
+    """Whether a fact row has a period and texts within the lengths of the relational table."""
+    fits = F.col("period_date").isNotNull()
+    for name, limit in TEXT_LIMITS.items():
+        fits = fits & F.coalesce(F.length(name) <= limit, F.lit(True))
+    return fits
+
+
+def csv_fact_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carry the clean fact into the fact table through CSV files; rows that the table cannot hold go to quarantine."""
+    root = scratch_path(spark, "csv_transfer")
+    fact = load_clean_fact(spark, tables_dir)
+    export_csv(fact.where(fits_fact_table()), f"{root}/csv")
+    fact.where(~fits_fact_table()).write.parquet(f"{root}/quarantine")
+    lines = read_csv_lines(spark, f"{root}/csv")
+    loaded = import_csv(lines, f"{root}/fact")
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    log.info("exported %d, loaded %d, quarantined %d rows", lines.count(), loaded.count(), quarantined.count())
+    return loaded
+
+
 def csv_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the clean fact, read it back by position, and compare the two as multisets."""
     fact = load_clean_fact(spark, tables_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,19 +23,23 @@ log = logging.getLogger(__name__)
 LAYOUT_SORT = ("product", "region", "contract_type")
 
 
-def clustered_by_month(fact: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Range-partition rows on (month, plan, region, contract type, tie-breaker) and sort them.
+def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Range-partition rows on ``columns`` and a tie-breaker, and sort them.
 
-    Each task then writes one or two month folders with files sorted by plan,
-    and neither a big month nor a hot plan lands in a single task: the
-    tie-breaker splits runs of equal keys across ranges.
+    With the column that a table is partitioned by first, each task writes one
+    or two folders, and neither a big month nor a hot plan lands in a single
+    task: the tie-breaker splits runs of equal keys across ranges.
     """
-    keys = [F.col(c).asc_nulls_last() for c in ("year_month", *LAYOUT_SORT)]
-    tie = F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
-    tagged = fact.select(*(columns or FACT_COLUMNS)).withColumn("_tie", tie)
+    keys = [F.col(c).asc_nulls_last() for c in columns]
+    tagged = rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()))
     return tagged.repartitionByRange(*keys, F.col("_tie")).sortWithinPartitions(*keys).drop("_tie")
 
 
+def clustered_by_month(fact: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Fact rows clustered by month, plan, region and contract type."""
+    return clustered(fact.select(*(columns or FACT_COLUMNS)), ("year_month", *LAYOUT_SORT))
+
+
 def write_fact_table(fact: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
     """Store the fact as Parquet partitioned by ``year_month``.
 
@@ -100,18 +105,20 @@ def clean_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
-def stored_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the clean fact to a fresh table and read it back."""
+def stored_fact(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """The stored fact at path ``table``; without one, the clean fact is written to a fresh table first."""
+    if table:
+        return read_fact_table(spark, table)
     path = scratch_path(spark, "clean_fact")
     write_fact_table(load_clean_fact(spark, tables_dir), path)
     return read_fact_table(spark, path)
 
 
-def loaded_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def loaded_row_count(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Row count of the stored fact table, read back from storage."""
-    return stored_fact(spark, tables_dir).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    return stored_fact(spark, tables_dir, table).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
-def check_first_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_first_months(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Portfolio loss ratio of the five earliest months of the stored table."""
-    return reports.check_first_months(stored_fact(spark, tables_dir))
+    return reports.check_first_months(stored_fact(spark, tables_dir, table))

@@ -71,7 +71,7 @@ def loss_ratio_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return aggregates.monthly_trend(kpi_detail(spark, tables_dir))
+    return aggregates.monthly_trend(aggregates.kpi_detail(load_clean_fact(spark, tables_dir)))
 
 
 def fill_missing_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,23 +95,23 @@ def latest_month_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.indicator_report(kpi_detail(spark, tables_dir))
+    return reports.indicator_report(aggregates.kpi_detail(load_clean_fact(spark, tables_dir)))
 
 
 def low_volume_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.low_volume_slices(kpi_detail(spark, tables_dir))
+    return reports.low_volume_slices(aggregates.kpi_detail(load_clean_fact(spark, tables_dir)))
 
 
 def deficit_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.deficit_slices(kpi_detail(spark, tables_dir))
+    return reports.deficit_slices(aggregates.kpi_detail(load_clean_fact(spark, tables_dir)))
 
 
 def regional_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.regional_comparison(region_summary(spark, tables_dir))
+    return reports.regional_comparison(aggregates.region_summary(load_clean_fact(spark, tables_dir)))
 
 
 def contract_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.contract_comparison(contract_summary(spark, tables_dir))
+    return reports.contract_comparison(aggregates.contract_summary(load_clean_fact(spark, tables_dir)))
 
 
 def cost_per_life_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def check_top_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_contract_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.check_contract_sample(contract_summary(spark, tables_dir))
+    return reports.check_contract_sample(aggregates.contract_summary(load_clean_fact(spark, tables_dir)))
 
 
 def moving_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,8 @@ CASES = [
     (month_partition_upsert, sql.CLEAN_FACT_SQL),
     (publishing.assign_row_ids_job, sql.ASSIGN_ROW_IDS_SQL),
     (publishing.relational_publish, sql.ASSIGN_ROW_IDS_SQL),
+    (analyses.mix_adjusted_contracts, sql.MIX_ADJUSTED_CONTRACTS_SQL),
+    (exports.csv_fact_transfer, sql.CSV_FACT_TRANSFER_SQL),
     (exports.csv_round_trip_check, sql.CSV_ROUND_TRIP_CHECK_SQL),
 ]
 

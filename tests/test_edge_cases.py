@@ -120,10 +120,10 @@ def test_cost_per_user_trend_factors_cost_per_life(product_months):
     assert rows[("GAMA", "2024-02")].cost_per_user is None
 
 
-def test_plan_lives_flow_law_and_values(fact, product_months):
+def test_plan_lives_flow_law_and_values(fact):
     from carekpi.operators.diagnostics import plan_lives_flow
 
-    rows = {(r.product, r.year_month): r for r in plan_lives_flow(fact, product_months).collect()}
+    rows = {(r.product, r.year_month): r for r in plan_lives_flow(fact).collect()}
     for r in rows.values():
         assert r.lives_gained - r.lives_lost == r.total_lives - r.previous_lives
     # ALFA moved from 60 group + 40 individual lives in January to 120 group lives in February.
