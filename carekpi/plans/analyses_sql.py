@@ -8,7 +8,15 @@ job with it.
 from __future__ import annotations
 
 from carekpi.plans.duckdb_text import MEASURES, normalize_text, round_half_away
-from carekpi.plans.portfolio_sql import CLEAN_FACT_CTE, PRODUCT_MONTHS_CTE, _grain, _with
+from carekpi.plans.portfolio_sql import (
+    CLEAN_FACT_CTE,
+    CONTRACT_SUMMARY_SQL,
+    KPI_DETAIL_SQL,
+    PRODUCT_MONTHS_CTE,
+    REGION_SUMMARY_SQL,
+    _grain,
+    _with,
+)
 
 DEFICIT_PER_LIFE_SQL = _with(PRODUCT_MONTHS_CTE) + """
 SELECT product, year_month, total_lives, revenue_per_life, cost_per_life FROM pm
@@ -199,3 +207,7 @@ CSV_FACT_TRANSFER_SQL = _with() + """
 SELECT * FROM fact WHERE period_date IS NOT NULL AND coalesce(length(state), 0) <= 2
   AND greatest(coalesce(length(city), 0), coalesce(length(product), 0)) <= 120
   AND greatest(coalesce(length(contract_type), 0), coalesce(length(vertical), 0), coalesce(length(region), 0)) <= 50"""
+
+RELATIONAL_SUMMARY_VIEWS_SQL = f"""SELECT 'kpi_detail' AS view_name, * FROM ({KPI_DETAIL_SQL})
+UNION ALL BY NAME SELECT 'region_summary' AS view_name, * FROM ({REGION_SUMMARY_SQL})
+UNION ALL BY NAME SELECT 'contract_summary' AS view_name, * FROM ({CONTRACT_SUMMARY_SQL})"""

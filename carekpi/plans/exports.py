@@ -62,8 +62,11 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_lines(lines: DataFrame) -> DataFrame:
-    """Every data line with its verdict, reasons and (if accepted) typed values."""
-    return parse_fact_lines(data_lines(lines))
+    """Every data line with its verdict, reasons and (if accepted) typed values.
+
+    Lines without a ``line_no``, as :func:`read_csv_lines` returns them, are all data.
+    """
+    return parse_fact_lines(data_lines(lines) if "line_no" in lines.columns else lines)
 
 
 def import_csv(lines: DataFrame, target_path: str) -> DataFrame:

@@ -37,6 +37,7 @@ CASES = [
     (publishing.relational_publish, sql.ASSIGN_ROW_IDS_SQL),
     (analyses.mix_adjusted_contracts, sql.MIX_ADJUSTED_CONTRACTS_SQL),
     (exports.csv_fact_transfer, sql.CSV_FACT_TRANSFER_SQL),
+    (publishing.relational_summary_views, sql.RELATIONAL_SUMMARY_VIEWS_SQL),
     (exports.csv_round_trip_check, sql.CSV_ROUND_TRIP_CHECK_SQL),
 ]
 
