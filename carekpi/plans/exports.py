@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carekpi.plans.loads import read_fact_table, write_fact_table
 from carekpi.plans.portfolio import load_clean_fact
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA, TEXT_LIMITS
-from carekpi.session import scratch_path
+from carekpi.session import cut_lineage, scratch_path
 from carekpi.sources.csv_lines import data_lines, parse_fact_lines
 from carekpi.sources.tables import export_lines
 
@@ -122,7 +122,7 @@ def fits_fact_table() -> Column:
 def csv_fact_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carry the clean fact into the fact table through CSV files; rows that the table cannot hold go to quarantine."""
     root = scratch_path(spark, "csv_transfer")
-    fact = load_clean_fact(spark, tables_dir)
+    fact = cut_lineage(load_clean_fact(spark, tables_dir))  # cleaned once for both outputs
     export_csv(fact.where(fits_fact_table()), f"{root}/csv")
     fact.where(~fits_fact_table()).write.parquet(f"{root}/quarantine")
     lines = read_csv_lines(spark, f"{root}/csv")
