@@ -19,18 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carekpi.operators.lookups import bounded_broadcast
 from carekpi.session import cut_lineage
 
 
-# Broadcast bound for the table of wanted row ids (a few rows per group).
-LOOKUP_ROW_LIMIT = 500_000
-
-
-def _bounded(df: DataFrame) -> DataFrame:
-    stored = cut_lineage(df)
-    return F.broadcast(stored) if stored.count() <= LOOKUP_ROW_LIMIT else stored
-
-
 def _ranked_values(df: DataFrame, group: str, value: str, partitions: int | None) -> tuple[DataFrame, DataFrame]:
     """Return (values with row id, per-(group, partition) rank offsets)."""
     spark = df.sparkSession
@@ -82,7 +74,7 @@ def exact_group_quantiles(
     ).select(ranks["_g"], "_rank", (F.col("_first") + F.col("_rank") - F.col("_start")).alias("_rid"))
     # A few rows per group: broadcast once its size is checked, so the large
     # sorted side is never shuffled for this lookup.
-    located = _bounded(located)
+    located = bounded_broadcast(located)
     picked = ordered.select("_rid", "_v").join(located, "_rid").select("_g", "_rank", "_v")
     lo = picked.select(F.col("_g").alias("_lg"), F.col("_rank").alias("_lr"), F.col("_v").alias("_lv"))
     hi = picked.select(F.col("_g").alias("_hg"), F.col("_rank").alias("_hr"), F.col("_v").alias("_hv"))

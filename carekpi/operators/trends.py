@@ -190,14 +190,13 @@ def loss_ratio_forecast(product_months: DataFrame, half_life_months: float = 3.0
     Each observed month m before or at the plan's last month L weighs
     0.5 ** ((L - m) / half_life_months); the forecast is the weighted cost over
     the weighted revenue (a ratio of sums, like every KPI here), for the
-    calendar month after L.  One aggregate per plan; no window spans a plan's
-    fact rows.
+    calendar month after L.  The window spans a plan's months, not its fact rows.
     """
     series = observed_months(product_months).withColumn("_mi", month_index())
-    last = series.groupBy("product").agg(F.max("_mi").alias("_last"), F.count(F.lit(1)).cast("int").alias("months_used"))
-    joined = series.join(last, series["product"].eqNullSafe(last["product"])).drop(last["product"])
+    plan = Window.partitionBy("product")
+    series = series.withColumns({"_last": F.max("_mi").over(plan), "months_used": F.count(F.lit(1)).over(plan).cast("int")})
     weight = F.pow(F.lit(0.5), (F.col("_last") - F.col("_mi")) / F.lit(half_life_months))
-    agg = joined.groupBy("product", "_last", "months_used").agg(
+    agg = series.groupBy("product", "_last", "months_used").agg(
         F.sum(weight * F.col("total_cost")).alias("_wc"),
         F.sum(weight * F.col("total_revenue")).alias("_wr"),
         F.max(F.when(F.col("_mi") == F.col("_last"), F.col("loss_ratio_pct"))).alias("last_loss_ratio_pct"),

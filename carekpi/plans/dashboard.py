@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carekpi.functions.formatting import format_count, format_money, format_percent, format_rate
 from carekpi.operators import aggregates, reports, snapshot
 from carekpi.plans.portfolio import load_clean_fact, monthly_kpis
-from carekpi.session import scratch_path
+from carekpi.session import cut_lineage, scratch_path
 
 CARD_LABELS = ("Vidas", "Receita total", "Custo total", "Sinistralidade", "Margem operacional", "Frequencia")
 
@@ -101,8 +101,18 @@ def json_scalar(value: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(value), {"ignoreNullFields": "false"}), r"^\[(.*)\]$", 1)
 
 
+def dashboard_cells(fact: DataFrame) -> DataFrame:
+    """The fact summed by month, plan, region and contract type, under its own column names, and stored.
+
+    All figures of the dashboard are sums over these cells, so the fact is read once.
+    """
+    sums = [F.sum(c).alias(c) for c in ("lives", "revenue", "cost", "users", "procedures")]
+    return cut_lineage(fact.groupBy("year_month", "product", "region", "contract_type").agg(*sums))
+
+
 def dashboard_report_json(fact: DataFrame, source_name: str) -> DataFrame:
     """One row, one column ``document``: the whole dashboard payload as JSON."""
+    fact = dashboard_cells(fact)
     product_months = aggregates.product_monthly_kpis(fact)
     ranking = reports.product_ranking(fact)
     latest = snapshot.latest_month(fact).select(json_scalar(F.col("latest_month")).alias("json"))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from carekpi.operators import aggregates
 from carekpi.operators.cleaning import clean_fact
-from carekpi.operators.trends import loss_ratio_forecast
+from carekpi.operators.trends import cost_trend_slope, loss_ratio_forecast
 from carekpi.plans.dashboard import dashboard_report_json
 from tests.edge_rows import edge_movements
 
@@ -56,6 +57,23 @@ def test_forecast_matches_pandas(fact):
     assert got["BETA"]["forecast_month"] == "2024-04" and got["BETA"]["last_month"] == "2024-03"
 
 
+def test_cost_trend_is_the_least_squares_line(spark):
+    costs = {"rising": [10.0, 12.5, 11.0, 19.0], "flat": [7.0, 7.0, 7.0], "short": [1.0, 2.0]}
+    months = ["2023-11", "2024-01", "2024-02", "2024-06"]
+    rows = [(p, m, y) for p, ys in costs.items() for m, y in zip(months, ys)]
+    rows += [("short", "2024-07", None), ("short", None, 5.0)]
+    series = spark.createDataFrame(rows, "product string, year_month string, cost_per_life double")
+    got = {r["product"]: r for r in cost_trend_slope(series).collect()}
+    assert set(got) == {"rising", "flat"}
+    x = np.array([int(m[:4]) * 12 + int(m[5:]) for m in months], float)
+    y = np.array(costs["rising"])
+    slope = np.cov(x, y, bias=True)[0, 1] / x.var()
+    intercept = y.mean() - slope * x.mean()
+    r2 = 1 - ((y - intercept - slope * x) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    assert (got["rising"].slope, got["rising"].intercept, got["rising"].r2) == pytest.approx((slope, intercept, r2))
+    assert (got["rising"].months, got["flat"].slope, got["flat"].r2) == (4, 0.0, None)
+
+
 def test_backtest_matches_forecast_on_truncated_history(spark, fact):
     from pyspark.sql import functions as F
 

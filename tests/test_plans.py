@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from carekpi.operators import snapshot
+from carekpi.operators.lookups import bounded_broadcast
 from carekpi.plans import analyses, dashboard, portfolio
 from carekpi.plans.loads import read_fact_table, write_fact_table
 
@@ -44,6 +45,19 @@ def test_cleaning_reads_only_needed_columns(spark, sf0001):
     assert schema and "CIDADE" not in schema[0] and "PRODUTO" not in schema[0] and "source_file" not in schema[0]
 
 
+def test_dashboard_document_reads_the_movements_once(spark, sf0001):
+    text = plan_text(dashboard.dashboard_report_json(portfolio.load_clean_fact(spark, sf0001), "movements"))
+    assert "Scan parquet" not in text and "Scan ExistingRDD" in text  # all sections come from the stored sums
+
+
+def test_lookup_tables_are_broadcast_by_their_size_in_bytes(spark):
+    lookup = spark.range(10).selectExpr("id", "repeat('x', 1000) AS name")
+    rows = spark.range(100)
+    assert "ResolvedHint" in bounded_broadcast(lookup)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in bounded_broadcast(lookup, max_bytes=10_000)._jdf.queryExecution().analyzed().toString()
+    assert rows.join(bounded_broadcast(lookup, max_bytes=10_000), "id").count() == 10
+
+
 def test_latest_month_prunes_partitions_of_the_stored_table(spark, sf0001):
     path = os.path.join(tempfile.mkdtemp(prefix="stored-"), "fact")
     write_fact_table(portfolio.load_clean_fact(spark, sf0001), path)
