@@ -140,21 +140,22 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     Found are e-mail addresses, IPv4 addresses, card and phone numbers, access keys and values named as passwords or
     tokens, and names after a title (Mrs, Herr ...).  ``key`` keeps surrogates from being guessed; with the same key and
     corpus they stay the same.  Upper and lower case count as one entity.  Texts without entities, and null texts, stay
-    as they are and are never shuffled.  A column n_replaced that exists already is replaced.
+    as they are and are never shuffled.  Every row counts for itself, whether its doc_id is repeated or missing.  A column n_replaced that exists already is replaced.
     """
     docs = docs.drop("n_replaced")
     has = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
     clean = docs.where(~has).withColumn("n_replaced", F.lit(0).cast("long"))
     all_of = lambda group: F.regexp_extract_all("text", F.lit(ENTITY), F.lit(group))
-    found = docs.where(has).select("doc_id", F.posexplode(F.arrays_zip(all_of(0).alias("match"), all_of(1).alias("female"), all_of(2).alias("male"))).alias("place", "m"))
+    dirty = cut_lineage(docs.where(has).withColumn("_row", F.monotonically_increasing_id()))  # doc_id may be null or repeated
+    found = dirty.select("_row", F.posexplode(F.arrays_zip(all_of(0).alias("match"), all_of(1).alias("female"), all_of(2).alias("male"))).alias("place", "m"))
     match = F.col("m.match")
-    found = found.select("doc_id", "place", match.alias("match"), entity_kind(match, F.col("m.female"), F.col("m.male")).alias("kind"), F.lower(match).alias("value"))
+    found = found.select("_row", "place", match.alias("match"), entity_kind(match, F.col("m.female"), F.col("m.male")).alias("kind"), F.lower(match).alias("value"))
     found = cut_lineage(found)
     surrogates = assign_surrogates(found.select("kind", "value").distinct(), key)
     shaped = F.when(F.col("kind").isin("female", "male", "family") & (F.col("match") != F.upper("match")), F.initcap("surrogate"))
     shaped = shaped.when((F.col("match") == F.upper("match")) & (F.col("match") != F.col("value")), F.upper("surrogate")).otherwise(F.col("surrogate"))
-    placed = found.join(surrogates, ["kind", "value"]).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("place", shaped.alias("text")))).alias("_new"))
+    placed = found.join(surrogates, ["kind", "value"]).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", shaped.alias("text")))).alias("_new"))
     pieces = F.split("text", ENTITY, -1)
     changed = F.array_join(F.flatten(F.zip_with(pieces, F.col("_new.text"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    dirty = docs.where(has).join(placed, "doc_id").withColumn("text", changed).withColumn("n_replaced", F.size("_new").cast("long"))
+    dirty = dirty.join(placed, "_row").withColumn("text", changed).withColumn("n_replaced", F.size("_new").cast("long"))
     return clean.unionByName(dirty.select(*clean.columns))

@@ -60,6 +60,17 @@ def test_surrogates_keep_form_identity_and_clean_text(spark):
     assert replace_entities(docs.where("doc_id < 0"), "key").isEmpty()
 
 
+def test_surrogates_of_rows_that_share_or_lack_a_doc_id(spark):
+    # The addresses are invented.
+    text = "Write to first@mail.test or second@mail.test now"
+    docs = spark.createDataFrame([(1, text), (1, text), (None, text), (1, "only third@mail.test")], "doc_id long, text string")
+    rows = replace_entities(docs, "key").collect()
+    assert sorted((r.doc_id or 0, r.n_replaced) for r in rows) == [(0, 2), (1, 1), (1, 2), (1, 2)]
+    (copy,) = {r.text for r in rows if r.n_replaced == 2}
+    match = re.fullmatch(r"Write to (\S+)@example\.org or (\S+)@example\.org now", copy)
+    assert match and match[1] != match[2]
+
+
 def test_surrogates_are_never_shared(spark):
     values = [("email", f"{a}{b}@x.test") for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
     rows = assign_surrogates(spark.createDataFrame(values, "kind string, value string"), "key").collect()
