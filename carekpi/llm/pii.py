@@ -20,8 +20,21 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _WORD = r"\p{Lu}[\p{L}'-]+"
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = rf"(?<!\d\.){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}(?![\w]|\.\d)"
-CARD = r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\w)"
-PHONE = r"(?:(?:\+\d{1,3}[ .-]?)?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4})(?!\w)"
+CARD = r"(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
+# Numbers without a country code or brackets need separators, in groups that dates, prices and versions do not have.
+_NATIONAL = (
+    r"(?<!\d[.,/-])(?:(?:1[ .-])?\d{3}(?:-\d{3}-|\.\d{3}\.| \d{3} )\d{4}"  # 555-123-4567
+    r"|(?:8[ -])?\d{3}[ -]\d{2,3}[ -]\d\d[ -]\d\d"  # 612 34 56 78, 8 912 345-67-89
+    r"|0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})"  # 06 12 34 56 78
+    r"|0\d{1,4}[ -]\d{3,4}[ -]\d{3,4}|0\d{2,4}(?:[ -]\d\d){3,4}|0\d{2,4}[ /-]\d{6,8})(?![.,-]?\d)"  # 020 7946 0958, 0470 12 34 56, 0171/2345678
+)
+PHONE = (
+    r"(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]\d\d){2}"
+    r"|(?:\+\d{1,3}[ .-]?)?\([1-9]\d{0,3}\)[ .-]?\d{2,4}[ .-]?\d{3,4}"
+    r"|(?:\+[1-9]\d{0,2}[ .-]?|00[1-9]\d{0,2}[ .-])(?:\(0\)[ .-]?)?\d(?:[ .-]?\d){6,11}"
+    r"|(?:\+\d{1,3}[ .-]?)?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}"
+    rf"|{_NATIONAL})(?!\w)"
+)
 SECRET = r"(?:AKIA[A-Z0-9]{16}(?!\w)|(?<=(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,})"
 # Group 1 is a woman's given name, group 2 a man's; a name without a group is a family name.
 NAME = (
@@ -45,8 +58,8 @@ def entity_kind(match: Column, female: Column, male: Column) -> Column:
         .when(male != "", "male")
         .when(match.contains("@"), "email")
         .when(match.rlike(rf"^{ADDRESS}$"), "address")
-        .when(match.rlike(r"^[+(]"), "phone")
         .when(match.rlike(rf"^{CARD}$"), "card")
+        .when(match.rlike(rf"^{PHONE}$"), "phone")
         .when(match.rlike(rf"^{_WORD}$") & ~match.rlike(r"\d|^AKIA|^[\p{Lu}]{8,}$"), "family")
         .otherwise("secret")
     )

@@ -71,6 +71,21 @@ def test_surrogates_of_rows_that_share_or_lack_a_doc_id(spark):
     assert match and match[1] != match[2]
 
 
+def test_written_forms_of_phone_and_card_numbers(spark):
+    # All numbers are invented.
+    numbers = [
+        "555-123-4567", "555.123.4567", "1-555-123-4567", "06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "0033 6 12 34 56 78", "+44 (0)20 7946 0958",
+        "020 7946 0958", "0171 2345678", "612 34 56 78", "8 912 345-67-89", "+7 (495) 123-45-67", "(555) 123-4567", "3782 822463 10005", "3782-822463-10005",
+    ]
+    others = ["2024-01-02", "01.02.2024", "01-02-2024 10:30", "01.02.24 10.15", "1,234.50", "1 234 567,89", "12 345 678", "3.10.12", "10.15.7-2", "2019-2024", "978-0-306-40615-7"]
+    docs = spark.createDataFrame([(i, f"See {n}, please.") for i, n in enumerate(numbers + others)], "doc_id long, text string")
+    found = {r.doc_id: r for r in replace_entities(docs, "key").collect()}
+    shape = lambda text: re.sub(r"\d", "0", text)
+    for i, number in enumerate(numbers):
+        assert found[i].n_replaced == 1 and number not in found[i].text and shape(found[i].text) == shape(f"See {number}, please."), (number, found[i])
+    assert [found[i + len(numbers)].text for i in range(len(others))] == [f"See {n}, please." for n in others]
+
+
 def test_surrogates_are_never_shared(spark):
     values = [("email", f"{a}{b}@x.test") for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
     rows = assign_surrogates(spark.createDataFrame(values, "kind string, value string"), "key").collect()
