@@ -7,17 +7,19 @@ punctuation, number of digits, upper case, a name's script and gender.  Only Dat
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carekpi.session import cut_lineage
 
-# Titles that announce a name, by gender.
-FEMALE = "Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|г-жа"
-MALE = "Mr|Herr|Monsieur|Sr|Señor|г-н"
+# Titles that announce a name, by gender; the last tell none.
+FEMALE = "Mrs|Ms|Miss|Frau|Mme|Mlle|Madame|Mademoiselle|Sra|Srta|Señora|Señorita|Dra|г-жа|госпожа"
+MALE = "Mr|Herr|Herrn|Monsieur|Sr|Señor|г-н|господин"
+NEUTRAL = "Dr|Prof|Doctor|Professor|Doktor|Docteur|Professeur|Profesor|Profesora|д-р|проф|доктор|профессор"
+TITLE = f"{FEMALE}|{MALE}|{NEUTRAL}"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_WORD = r"\p{Lu}[\p{L}'-]+"
+_WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))+"  # without a possessive 's
 EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ADDRESS = rf"(?<!\d\.){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}(?![\w]|\.\d)"
 CARD = r"(?:\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
@@ -36,13 +38,14 @@ PHONE = (
     rf"|{_NATIONAL})(?!\w)"
 )
 SECRET = r"(?:AKIA[A-Z0-9]{16}(?!\w)|(?<=(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,})"
-# Group 1 is a woman's given name, group 2 a man's; a name without a group is a family name.
+# Group 1 is a woman's given name, group 2 a man's; a name without a group is a family name, or follows a neutral title.
 NAME = (
-    rf"(?=\p{{Lu}})(?:(?<=(?<!\p{{L}})(?:{FEMALE})\.? )({_WORD})(?= \p{{Lu}}\p{{L}})"
+    rf"(?=\p{{Lu}})(?!(?:{TITLE})(?!\p{{L}}))(?:(?<=(?<!\p{{L}})(?:{FEMALE})\.? )({_WORD})(?= \p{{Lu}}\p{{L}})"
     rf"|(?<=(?<!\p{{L}})(?:{MALE})\.? )({_WORD})(?= \p{{Lu}}\p{{L}})"
-    rf"|(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? (?:\p{{Lu}}[\p{{L}}'-]{{1,30}} )?){_WORD})"
+    rf"|(?<=(?<!\p{{L}})(?:{TITLE})\.? (?:\p{{Lu}}[\p{{L}}'’-]{{1,30}} )?){_WORD})"
 )
-ENTITY = rf"(?<![\p{{L}}\p{{N}}_])(?:{EMAIL}|{SECRET}|{ADDRESS}|{CARD}|{PHONE}|{NAME})"
+_START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+ENTITY = rf"{_START}(?:{EMAIL}|{SECRET}|{ADDRESS}|{CARD}|{PHONE}|{NAME})"
 
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "lu", "ma", "ne", "pi", "ro", "su", "ta", "ve", "ki", "do", "la", "mi"],
@@ -51,8 +54,14 @@ SYLLABLES = {
 ENDINGS = {"latin": {"female": "na", "male": "n", "family": "ler"}, "cyrillic": {"female": "на", "male": "н", "family": "ков"}}
 
 
-def entity_kind(match: Column, female: Column, male: Column) -> Column:
-    """The kind of a match of ``ENTITY``, whose first two groups are given."""
+def entity_or_name(names: Column) -> Column:
+    """The pattern of a document's entities: ``ENTITY``, and its ``names`` wherever they stand as capitalised words."""
+    mention = F.concat(F.lit(rf"{ENTITY}|{_START}(?=\p{{Lu}})(?iu:"), F.array_join(names, "|"), F.lit(f"){_END}"))
+    return F.when(F.size(names) > 0, mention).otherwise(F.lit(ENTITY))
+
+
+def entity_kind(match: Column, female: Column, male: Column, names: Column) -> Column:
+    """The kind of a match, given the first two groups of ``ENTITY`` and the document's names in lower case."""
     return (
         F.when(female != "", "female")
         .when(male != "", "male")
@@ -60,7 +69,7 @@ def entity_kind(match: Column, female: Column, male: Column) -> Column:
         .when(match.rlike(rf"^{ADDRESS}$"), "address")
         .when(match.rlike(rf"^{CARD}$"), "card")
         .when(match.rlike(rf"^{PHONE}$"), "phone")
-        .when(match.rlike(rf"^{_WORD}$") & ~match.rlike(r"\d|^AKIA|^[\p{Lu}]{8,}$"), "family")
+        .when(F.array_contains(names, F.lower(match)), "family")
         .otherwise("secret")
     )
 
@@ -151,24 +160,30 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """The documents with all entities in ``text`` replaced, and their number in n_replaced.
 
     Found are e-mail addresses, IPv4 addresses, card and phone numbers, access keys and values named as passwords or
-    tokens, and names after a title (Mrs, Herr ...).  ``key`` keeps surrogates from being guessed; with the same key and
+    tokens, and names after a title (Mrs, Herr, Dr ...) with all other mentions of them in the same text.  ``key`` keeps surrogates from being guessed; with the same key and
     corpus they stay the same.  Upper and lower case count as one entity.  Texts without entities, and null texts, stay
     as they are and are never shuffled.  Every row counts for itself, whether its doc_id is repeated or missing.  A column n_replaced that exists already is replaced.
     """
     docs = docs.drop("n_replaced")
     has = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
     clean = docs.where(~has).withColumn("n_replaced", F.lit(0).cast("long"))
-    all_of = lambda group: F.regexp_extract_all("text", F.lit(ENTITY), F.lit(group))
-    dirty = cut_lineage(docs.where(has).withColumn("_row", F.monotonically_increasing_id()))  # doc_id may be null or repeated
-    found = dirty.select("_row", F.posexplode(F.arrays_zip(all_of(0).alias("match"), all_of(1).alias("female"), all_of(2).alias("male"))).alias("place", "m"))
+    names = F.sort_array(F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(f"{_START}{NAME}"), F.lit(0)), F.lower)), asc=False)  # longer ones first
+    dirty = docs.where(has).withColumns({"_row": F.monotonically_increasing_id(), "_names": names})  # doc_id may be null or repeated
+    dirty = cut_lineage(dirty.withColumn("_pattern", entity_or_name(F.col("_names"))))
+    all_of = lambda group: F.regexp_extract_all("text", F.col("_pattern"), F.lit(group))
+    found = dirty.select("_row", "_names", F.posexplode(F.arrays_zip(all_of(0).alias("match"), all_of(1).alias("female"), all_of(2).alias("male"))).alias("place", "m"))
     match = F.col("m.match")
-    found = found.select("_row", "place", match.alias("match"), entity_kind(match, F.col("m.female"), F.col("m.male")).alias("kind"), F.lower(match).alias("value"))
+    kind = entity_kind(match, F.col("m.female"), F.col("m.male"), F.col("_names"))
+    found = found.select("_row", "place", match.alias("match"), kind.alias("kind"), F.lower(match).alias("value"))
+    # A mention without a title takes the gender that the name has elsewhere in the text.
+    gendered = F.min(F.when(F.col("kind").isin("female", "male"), F.struct("place", "kind"))).over(Window.partitionBy("_row", "value"))
+    found = found.withColumn("_known", gendered).withColumn("kind", F.when(F.col("kind") == "family", F.coalesce("_known.kind", "kind")).otherwise(F.col("kind"))).drop("_known")
     found = cut_lineage(found)
     surrogates = assign_surrogates(found.select("kind", "value").distinct(), key)
     shaped = F.when(F.col("kind").isin("female", "male", "family") & (F.col("match") != F.upper("match")), F.initcap("surrogate"))
     shaped = shaped.when((F.col("match") == F.upper("match")) & (F.col("match") != F.col("value")), F.upper("surrogate")).otherwise(F.col("surrogate"))
     placed = found.join(surrogates, ["kind", "value"]).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", shaped.alias("text")))).alias("_new"))
-    pieces = F.split("text", ENTITY, -1)
+    pieces = F.split("text", F.col("_pattern"), -1)
     changed = F.array_join(F.flatten(F.zip_with(pieces, F.col("_new.text"), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     dirty = dirty.join(placed, "_row").withColumn("text", changed).withColumn("n_replaced", F.size("_new").cast("long"))
     return clean.unionByName(dirty.select(*clean.columns))

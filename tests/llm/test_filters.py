@@ -86,6 +86,20 @@ def test_written_forms_of_phone_and_card_numbers(spark):
     assert [found[i + len(numbers)].text for i in range(len(others))] == [f"See {n}, please." for n in others]
 
 
+def test_later_mentions_of_a_name_get_its_surrogate(spark):
+    # All persons are invented.
+    texts = [
+        "Mrs. Anna Kovacs called. Kovacs said that Anna's car, KOVACS's own, is at Kovacsville.", "Prof. Dr. Kovacs and Dr. Anna Kovacs met Mrs. Anna Horvath. The Dr. left.",
+        "Anna and Kovacs without a title",
+    ]
+    found = {r.doc_id: r for r in replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    match = re.fullmatch(r"Mrs\. (\w+na) (\w+ler) called\. (\w+) said that (\w+)'s car, (\w+)'s own, is at Kovacsville\.", found[0].text)
+    assert match and match[3] == match[2] and match[4] == match[1] and match[5] == match[2].upper() and found[0].n_replaced == 5
+    given, family = match[1], match[2]
+    assert re.fullmatch(rf"Prof\. Dr\. {family} and Dr\. {given} {family} met Mrs\. {given} \w+ler\. The Dr\. left\.", found[1].text)
+    assert found[2].text == texts[2]
+
+
 def test_surrogates_are_never_shared(spark):
     values = [("email", f"{a}{b}@x.test") for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
     rows = assign_surrogates(spark.createDataFrame(values, "kind string, value string"), "key").collect()
