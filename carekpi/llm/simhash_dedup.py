@@ -108,6 +108,13 @@ def near_links(distinct: DataFrame, bits: int, group: int = GROUP) -> DataFrame:
     return grouped.groupBy("bucket").applyInArrow(link, "a long, b long")
 
 
+def fingerprint_classes(hashed: DataFrame, key: str, bits: int) -> DataFrame:
+    """Per distinct simhash the component_id: the smallest ``key`` of all rows that links reach."""
+    distinct = hashed.groupBy("simhash").agg(F.min(key).alias("id"))
+    components = connected_components(near_links(distinct, bits))
+    return distinct.join(components, "id", "left").select("simhash", F.coalesce("component_id", "id").alias("component_id"))
+
+
 def simhash_groups(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
     """Per document: doc_id, simhash and component_id, the smallest doc_id that links reach.
 
@@ -115,16 +122,21 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFram
     fingerprint zero.  Documents of one fingerprint count as one in the search.
     """
     hashed = cut_lineage(fingerprints(docs.select("doc_id", "text"), shingle))
-    distinct = hashed.groupBy("simhash").agg(F.min("doc_id").alias("id"))
-    components = connected_components(near_links(distinct, bits))
-    classes = distinct.join(components, "id", "left").select("simhash", F.coalesce("component_id", "id").alias("component_id"))
-    return hashed.join(classes, "simhash").select("doc_id", "simhash", "component_id")
+    return hashed.join(fingerprint_classes(hashed, "doc_id", bits), "simhash").select("doc_id", "simhash", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
-    """The documents, of each group of near duplicates only the one with the smallest doc_id."""
-    kept = simhash_groups(docs, shingle, bits).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The documents, of each group of near duplicates only one row: that with the smallest doc_id.
+
+    Among rows that share this doc_id, the smallest hash of the text decides.  A row without a doc_id stays only if no
+    row of its group has one.
+    """
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))  # doc_id may be null or repeated
+    hashed = cut_lineage(fingerprints(rows.select("_row", "doc_id", F.xxhash64("text").alias("_hash"), "text"), shingle))
+    grouped = hashed.join(fingerprint_classes(hashed, "_row", bits), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_hash", "_row"))
+    kept = grouped.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def simhash_report(docs: DataFrame, shingle: int = 3, bits: int = 2) -> DataFrame:
