@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carekpi.llm.bpe import bpe_round_trip
 from carekpi.llm.decontamination import leak_report
 from carekpi.llm.embedding_dedup import embedding_groups
+from carekpi.llm.labelled_urls import labelled_urls
 from carekpi.llm.language_id import identify_languages
 from carekpi.llm.pii import replace_entities
 from carekpi.llm.repeated_passages import repeats_report
@@ -48,8 +49,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+    """Allow or block every page by its URL: by a rule, or else by a model of labelled URLs."""
+    labelled = spark.createDataFrame(labelled_urls(), "url string, verdict string")
+    return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES, labelled)
 
 
 def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

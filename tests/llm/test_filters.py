@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import re
+from zlib import crc32
 
 import pytest
 
 from carekpi.llm.decontamination import find_leaks, without_leaks
+from carekpi.llm.labelled_urls import labelled_urls
 from carekpi.llm.language_id import identify_languages, is_held_out, predict_language
 from carekpi.llm.pii import assign_surrogates, replace_entities
+from carekpi.llm.queries import page_verdicts
 from carekpi.llm.url_filter import Rule, judge_urls
 
 RULES = [Rule("allow", "com", "/"), Rule("block", "shop.com", "/ads/"), Rule("block", "net", "/x/")]
@@ -29,6 +32,24 @@ def test_url_rules_and_model(spark):
     assert judge_urls(pages.where("page_id < 0"), RULES).isEmpty()
 
 
+def test_url_model_on_held_out_hosts_and_clean_domains(spark, sf0001):
+    hosts = {}
+    for url, verdict in labelled_urls():
+        hosts.setdefault(re.search(r"([\w-]+)\.example", url)[1], []).append((url, verdict))
+    held_out = {h for h in hosts if crc32(h.encode()) % 4 == 3}
+    seen = spark.createDataFrame([r for h, rows in hosts.items() if h not in held_out for r in rows], "url string, verdict string")
+    unseen = [r for h in sorted(held_out) for r in hosts[h]]
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(unseen)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages, [], seen).collect()}
+    right = [found[i] == verdict for i, (_, verdict) in enumerate(unseen)]
+    bad = [r for r, (_, verdict) in zip(right, unseen, strict=True) if verdict == "block"]
+    print(f"right on held-out hosts: {sum(right)} of {len(right)} URLs, {sum(bad)} of {len(bad)} to block")
+    assert sum(right) > sum(verdict == "allow" for _, verdict in unseen)  # better than to allow everything
+    free = [r for r in page_verdicts(spark, sf0001).collect() if r.rule is None and not re.search("adult|spam", r.host)]
+    print(f"allowed without a rule: {sum(r.verdict == 'allow' for r in free)} of {len(free)}")
+    assert free and sum(r.verdict == "allow" for r in free) / len(free) > 0.95
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rows = identify_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out AND lang IS NOT NULL").collect()
