@@ -9,9 +9,11 @@ from carekpi.llm.decontamination import leak_report
 from carekpi.llm.embedding_dedup import embedding_groups
 from carekpi.llm.labelled_urls import labelled_urls
 from carekpi.llm.language_id import identify_languages
+from carekpi.llm.packing import packing_report
 from carekpi.llm.pii import replace_entities
 from carekpi.llm.repeated_passages import repeats_report
 from carekpi.llm.simhash_dedup import simhash_report
+from carekpi.llm.token_alignment import alignment_report
 from carekpi.llm.token_counts import count_tokens
 from carekpi.llm.token_store import store_digests, write_token_store
 from carekpi.llm.url_filter import Rule, judge_urls
@@ -80,3 +82,13 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document shares with the benchmark items."""
     return leak_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how common these links are."""
+    return alignment_report(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 1024 tokens."""
+    return packing_report(read_table(spark, tables_dir, "documents"), size=1024)
