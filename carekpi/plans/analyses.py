@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carekpi.operators import aggregates, audits, diagnostics
+from carekpi.operators import aggregates, audits, diagnostics, loss_ratios
 from carekpi.plans.portfolio import load_clean_fact, typed_movements
 from carekpi.sources.tables import plan_movements
 
@@ -107,3 +107,18 @@ def plan_lives_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_adjusted_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group and individual contracts per month, compared over the same mix of regions and plans."""
     return diagnostics.mix_adjusted_contracts(load_clean_fact(spark, tables_dir))
+
+
+def credible_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loss ratio per plan, drawn towards the portfolio's where the plan has little data."""
+    return loss_ratios.credible_loss_ratio(aggregates.product_monthly_kpis(load_clean_fact(spark, tables_dir)))
+
+
+def loss_ratio_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each plan's monthly change in loss ratio, split into mix of members, price and cost of care."""
+    return loss_ratios.loss_ratio_change_drivers(load_clean_fact(spark, tables_dir))
+
+
+def deficit_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broadest parts of the portfolio that lose money each month."""
+    return loss_ratios.deficit_segments(load_clean_fact(spark, tables_dir))
