@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carekpi.operators import aggregates, audits, diagnostics, loss_ratios
+from carekpi.operators import aggregates, audits, diagnostics, level_shifts, loss_ratios, misspellings
 from carekpi.plans.portfolio import load_clean_fact, typed_movements
 from carekpi.sources.tables import plan_movements
 
@@ -122,3 +122,13 @@ def loss_ratio_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame
 def deficit_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The broadest parts of the portfolio that lose money each month."""
     return loss_ratios.deficit_segments(load_clean_fact(spark, tables_dir))
+
+
+def cost_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which a plan's cost per life moved to a new lasting level."""
+    return level_shifts.cost_level_shifts(aggregates.product_monthly_kpis(load_clean_fact(spark, tables_dir)))
+
+
+def misspelt_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelt city and plan names with the usual name each stands for."""
+    return misspellings.misspelt_names(load_clean_fact(spark, tables_dir))

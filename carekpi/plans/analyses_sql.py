@@ -211,3 +211,16 @@ SELECT * FROM fact WHERE period_date IS NOT NULL AND coalesce(length(state), 0)
 RELATIONAL_SUMMARY_VIEWS_SQL = f"""SELECT 'kpi_detail' AS view_name, * FROM ({KPI_DETAIL_SQL})
 UNION ALL BY NAME SELECT 'region_summary' AS view_name, * FROM ({REGION_SUMMARY_SQL})
 UNION ALL BY NAME SELECT 'contract_summary' AS view_name, * FROM ({CONTRACT_SUMMARY_SQL})"""
+
+_NAMES = _with("""names AS (
+  SELECT 'city' AS column_name, state, city AS name, count(*) AS rows FROM fact WHERE city IS NOT NULL GROUP BY 2, 3
+  UNION ALL SELECT 'product', NULL, product, count(*) FROM fact WHERE product IS NOT NULL GROUP BY 3
+), forms AS (SELECT *, regexp_replace(strip_accents(name), '\\s+', ' ', 'g') AS form FROM names
+), digits AS (SELECT *, regexp_replace(form, '[^0-9]', '', 'g') AS digits FROM forms)""")
+
+# Compares every name with every other one, which only suits small tables.
+MISSPELT_NAMES_SQL = _NAMES + """
+SELECT a.column_name, a.state, a.name, a.rows, b.name AS suggested_name, CAST(levenshtein(a.form, b.form) AS INT) AS distance
+FROM digits a JOIN digits b ON a.column_name = b.column_name AND a.state IS NOT DISTINCT FROM b.state AND a.digits = b.digits
+  AND a.name <> b.name AND b.rows >= 10 * a.rows AND levenshtein(a.form, b.form) <= least(2, length(a.form) / 5)
+QUALIFY row_number() OVER (PARTITION BY a.column_name, a.state, a.name ORDER BY levenshtein(a.form, b.form), b.rows DESC, b.name) = 1"""
