@@ -81,3 +81,47 @@ NEW_MEMBER_COST_CURVE_SQL = f"""WITH {_CARE}, bounds AS (
 SELECT a.sales_channel, CAST(a.m AS INT) AS months_enrolled, n AS member_months, coalesce(total, 0) AS total_amount,
   coalesce(total, 0) / n AS cost_per_member
 FROM counted a LEFT JOIN costs b ON a.sales_channel IS NOT DISTINCT FROM b.sales_channel AND a.m = b.m"""
+
+
+# Settles the log anew for every month.
+_KNOWN = f"""ends AS (SELECT unnest(generate_series(min(date_trunc('month', received_at)), max(date_trunc('month', received_at)), INTERVAL 1 MONTH)) AS e FROM care_claims
+), at_end AS (
+  SELECT e, c.* FROM ends JOIN care_claims c ON date_trunc('month', received_at) <= e
+  QUALIFY row_number() OVER (PARTITION BY e, claim_id ORDER BY version DESC) = 1
+), priced_at AS (
+  SELECT a.e, a.claim_id, a.service_date, a.items, m.*, p.provider_type FROM at_end a
+  JOIN plan_members m ON a.member_id = m.member_id JOIN care_providers p ON a.provider_id = p.provider_id
+  WHERE NOT a.cancelled AND NOT (a.service_date IS NULL OR coalesce(a.service_date < m.start_date, false) OR coalesce(a.service_date > m.end_date, false))
+    AND len(a.items) > 0 AND len(list_filter(a.items, lambda i: i IS NULL OR i.quantity IS NULL OR i.quantity < 1 OR i.amount IS NULL
+          OR i.amount < 0 OR {to_cents_decimal('i.amount')} IS NULL)) = 0
+)"""
+
+CLAIMS_RUN_OFF_SQL = f"""WITH {_KNOWN}, items AS (SELECT e, date_trunc('month', service_date) AS s, unnest(items) AS item FROM priced_at
+), sums AS (SELECT e, s, sum({to_cents_decimal('item.amount')}) AS amount FROM items GROUP BY 1, 2
+), last AS (SELECT max(e) AS e FROM ends
+), grid AS (
+  SELECT s, ends.e, datediff('month', s, ends.e) AS k FROM (SELECT s FROM sums JOIN last USING (e)) g, ends WHERE ends.e >= s
+), known AS (
+  SELECT s, k, coalesce(amount, 0) AS known, lead(coalesce(amount, 0)) OVER (PARTITION BY s ORDER BY k) AS later FROM grid LEFT JOIN sums USING (e, s)
+), factors AS (
+  SELECT k, coalesce(CAST(sum(later) AS DOUBLE) / nullif(CAST(sum(known) FILTER (later IS NOT NULL) AS DOUBLE), 0), 1) AS f FROM known GROUP BY 1
+), to_come AS (SELECT k, f, product(f) OVER (ORDER BY k DESC) AS g FROM factors)
+SELECT strftime(s, '%Y-%m') AS service_month, CAST(k AS INT) AS months_after, CAST(known AS DOUBLE) AS known_amount, f AS growth_factor, known * g AS expected_amount
+FROM known JOIN to_come USING (k)"""
+
+HIGH_COST_EPISODES_SQL = f"""WITH {_SETTLED}, totals AS (SELECT claim_id, sum(amount) AS total FROM priced GROUP BY 1
+), dated AS (
+  SELECT member_id, {normalize_text('plan_name')} AS product, service_date, total,
+    coalesce(service_date - lag(service_date) OVER (PARTITION BY member_id ORDER BY service_date, claim_id) > 30, true) AS new, claim_id
+  FROM settled JOIN totals USING (claim_id)
+), numbered AS (SELECT *, sum(CAST(new AS INT)) OVER (PARTITION BY member_id ORDER BY service_date, claim_id) AS run FROM dated
+), episodes AS (
+  SELECT member_id, product, min(service_date) AS first_date, max(service_date) AS last_date, count(*) AS claims, CAST(sum(total) AS DECIMAL(25,2)) AS episode_amount
+  FROM numbered GROUP BY member_id, product, run
+), fenced AS (
+  SELECT product, sum(episode_amount) AS total, quantile_cont(CAST(episode_amount AS DOUBLE), 0.75) AS q3, quantile_cont(CAST(episode_amount AS DOUBLE), 0.25) AS q1
+  FROM episodes GROUP BY 1
+)
+SELECT member_id, e.product, first_date, last_date, claims, episode_amount, q3 + 1.5 * (q3 - q1) AS upper_fence,
+  CAST(episode_amount AS DOUBLE) / CAST(total AS DOUBLE) AS cost_share
+FROM episodes e JOIN fenced f ON e.product IS NOT DISTINCT FROM f.product WHERE CAST(episode_amount AS DOUBLE) > q3 + 1.5 * (q3 - q1)"""
