@@ -26,8 +26,7 @@ _SETTLED = f"""current AS (
 
 _AGE = "(year(service_date) - year(birth_date) - CAST(strftime(service_date, '%m%d') < strftime(birth_date, '%m%d') AS INT))"
 
-_CARE = f"""{_SETTLED}, care AS (
-  SELECT claim_id, strftime(service_date, '%Y-%m') AS year_month, service_date, member_id,
+_CARE_ROW = f"""SELECT claim_id, strftime(service_date, '%Y-%m') AS year_month, service_date, member_id,
     {normalize_text('plan_name')} AS product, {normalize_text('sales_channel')} AS sales_channel,
     CASE WHEN birth_date > service_date OR birth_date IS NULL THEN NULL
          WHEN {_AGE} >= 59 THEN '59+' WHEN {_AGE} <= 18 THEN '0-18'
@@ -35,9 +34,9 @@ _CARE = f"""{_SETTLED}, care AS (
     CAST(datediff('month', start_date, service_date) AS INT) AS months_enrolled,
     coalesce(service_date < waiting_until, false) AS in_waiting_period, provider_id,
     {normalize_text('provider_type')} AS provider_type, {normalize_text('item.procedure_type')} AS procedure_type,
-    item.quantity AS quantity, amount
-  FROM priced
-)"""
+    item.quantity AS quantity, amount"""
+
+_CARE = f"{_SETTLED}, care AS ({_CARE_ROW} FROM priced)"
 
 CARE_CLAIMS_SQL = f"""WITH {_SETTLED}, totals AS (SELECT claim_id, CAST(sum(amount) AS DECIMAL(25,2)) AS total_amount FROM priced GROUP BY 1)
 SELECT claim_id, version, len(violations) = 0 AS accepted, violations, member_id, provider_id, service_date, total_amount
@@ -89,13 +88,27 @@ _KNOWN = f"""ends AS (SELECT unnest(generate_series(min(date_trunc('month', rece
   SELECT e, c.* FROM ends JOIN care_claims c ON date_trunc('month', received_at) <= e
   QUALIFY row_number() OVER (PARTITION BY e, claim_id ORDER BY version DESC) = 1
 ), priced_at AS (
-  SELECT a.e, a.claim_id, a.service_date, a.items, m.*, p.provider_type FROM at_end a
+  SELECT a.e, a.claim_id, a.provider_id, a.service_date, a.items, m.*, p.provider_type FROM at_end a
   JOIN plan_members m ON a.member_id = m.member_id JOIN care_providers p ON a.provider_id = p.provider_id
   WHERE NOT a.cancelled AND NOT (a.service_date IS NULL OR coalesce(a.service_date < m.start_date, false) OR coalesce(a.service_date > m.end_date, false))
     AND len(a.items) > 0 AND len(list_filter(a.items, lambda i: i IS NULL OR i.quantity IS NULL OR i.quantity < 1 OR i.amount IS NULL
           OR i.amount < 0 OR {to_cents_decimal('i.amount')} IS NULL)) = 0
 )"""
 
+_CARE_NAMES = (
+    "claim_id, year_month, service_date, member_id, product, sales_channel, age_band, months_enrolled, in_waiting_period, "
+    "provider_id, provider_type, procedure_type, quantity, amount"
+)
+
+CARE_FACT_SYNC_SQL = f"""WITH {_KNOWN}, items_at AS (SELECT * EXCLUDE (items), unnest(items) AS item FROM priced_at
+), priced AS (SELECT *, {to_cents_decimal('item.amount')} AS amount FROM items_at
+), care AS ({_CARE_ROW}, e FROM priced
+), counted AS (SELECT e, {_CARE_NAMES}, count(*) AS n FROM care GROUP BY ALL
+), steps AS (SELECT * FROM counted UNION ALL SELECT e + INTERVAL 1 MONTH, {_CARE_NAMES}, -n FROM counted WHERE e < (SELECT max(e) FROM ends)
+), changes AS (SELECT e, {_CARE_NAMES}, sum(n) AS n FROM steps GROUP BY ALL HAVING sum(n) <> 0)
+SELECT strftime(e, '%Y-%m') AS sync_month, CASE WHEN n > 0 THEN 'insert' ELSE 'delete' END AS action, {_CARE_NAMES}, CAST(abs(n) AS BIGINT) AS copies
+FROM changes"""
+
 CLAIMS_RUN_OFF_SQL = f"""WITH {_KNOWN}, items AS (SELECT e, date_trunc('month', service_date) AS s, unnest(items) AS item FROM priced_at
 ), sums AS (SELECT e, s, sum({to_cents_decimal('item.amount')}) AS amount FROM items GROUP BY 1, 2
 ), last AS (SELECT max(e) AS e FROM ends
