@@ -9,12 +9,12 @@ belongs to the language that codes it in the fewest bits.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +24,7 @@ from carekpi.llm.batches import by_bytes, with_columns
 ORDER = 3
 BATCH_BYTES = 2 << 20
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _BLANK = bytes(32 if b < 128 and not chr(b).isalpha() else b for b in range(256))  # other signs than letters
 
 
@@ -118,9 +118,15 @@ def train(labelled: DataFrame, sample: int = 400) -> Model | None:
 
     ``labelled`` has doc_id, text and lang; rows without a text or a language teach nothing.  None if none is left.
     """
-    ranked = labelled.where("lang IS NOT NULL").select("doc_id", "lang").withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
+    # Hashes are spread evenly, so the smallest of a language lie below a bound that its number of texts tells.  Only some
+    # hundred rows of each language are ranked, however many there are.
+    share = F.least(F.lit(1.0), (2 * sample + 100) / F.count("*"))
+    bounds = F.broadcast(usable.groupBy("lang").agg(share.alias("share")))
+    hashed = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).join(bounds, "lang").where(F.col("hash") / 2.0**63 <= 2 * F.col("share") - 1)
+    ranked = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id")))
     chosen = ranked.where(F.col("rank") <= sample).select("doc_id")
-    texts = labelled.where("lang IS NOT NULL AND text IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
+    texts = usable.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
 
     def count(key: tuple, rows: pa.Table) -> pa.Table:
         runs, n = count_contexts(t.as_py() for t in rows.column("text"))

@@ -37,6 +37,10 @@ PHONE = (
     r"|(?:\+\d{1,3}[ .-]?)?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{3,4}|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}"
     rf"|{_NATIONAL})(?!\w)"
 )
+IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+SOCIAL_SECURITY = r"(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\w)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+ADDRESS_6 = rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])"
 SECRET = r"(?:AKIA[A-Z0-9]{16}(?!\w)|(?<=(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,})"
 # Group 1 is a woman's given name, group 2 a man's; a name without a group is a family name, or follows a neutral title.
 NAME = (
@@ -45,7 +49,7 @@ NAME = (
     rf"|(?<=(?<!\p{{L}})(?:{TITLE})\.? (?:\p{{Lu}}[\p{{L}}'’-]{{1,30}} )?){_WORD})"
 )
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-ENTITY = rf"{_START}(?:{EMAIL}|{SECRET}|{ADDRESS}|{CARD}|{PHONE}|{NAME})"
+ENTITY = rf"{_START}(?:{EMAIL}|{SECRET}|{ADDRESS}|{CARD}|{SOCIAL_SECURITY}|{PHONE}|{IBAN}|{ADDRESS_6}|{NAME})"
 
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "lu", "ma", "ne", "pi", "ro", "su", "ta", "ve", "ki", "do", "la", "mi"],
@@ -81,7 +85,7 @@ def _digit(hashed: Column, i: Column) -> Column:
 
 def _same_form(value: Column, hashed: Column) -> Column:
     """Other digits for digits and other letters for ASCII letters; all else stays.  Hexadecimal text stays so."""
-    letters = F.when(value.rlike("^[0-9a-f]+$"), "abcdefabcdefabcd").otherwise("abcdefghkmnprstw")
+    letters = F.when(value.rlike("^[0-9a-f:]+$"), "abcdefabcdefabcd").otherwise("abcdefghkmnprstw")
     letter = lambda i: F.substring(letters, _digit(hashed, i) + 1, F.lit(1))
     number = lambda i: (F.conv(F.substring(hashed, i % 61 + 1, F.lit(4)), 16, 10).cast("int") % 10).cast("string")
     signs = F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("^[0-9]$"), number(i)).when(c.rlike("^[a-z]$"), letter(i)).otherwise(c))
@@ -156,11 +160,23 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def shared_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """A surrogate for every distinct (kind, value); a name without a known gender takes the one it has elsewhere.
+
+    So a person keeps one name in all documents, whatever the title.
+    """
+    gendered = entities.where(F.col("kind").isin("female", "male")).groupBy("value").agg(F.min("kind").alias("gender"))
+    known = F.when(F.col("kind") == "family", F.coalesce("gender", "kind")).otherwise(F.col("kind"))
+    entities = cut_lineage(entities.join(gendered, "value", "left").select("kind", "value", known.alias("known")))
+    surrogates = assign_surrogates(entities.select(F.col("known").alias("kind"), "value").distinct(), key)
+    return entities.join(surrogates.withColumnRenamed("kind", "known"), ["known", "value"]).select("kind", "value", "surrogate")
+
+
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """The documents with all entities in ``text`` replaced, and their number in n_replaced.
 
-    Found are e-mail addresses, IPv4 addresses, card and phone numbers, access keys and values named as passwords or
-    tokens, and names after a title (Mrs, Herr, Dr ...) with all other mentions of them in the same text.  ``key`` keeps surrogates from being guessed; with the same key and
+    Found are e-mail and IP addresses, card, bank account (IBAN), US social security and phone numbers, access keys and
+    values named as passwords or tokens, and names after a title (Mrs, Herr, Dr ...) with all other mentions of them in the same text.  ``key`` keeps surrogates from being guessed; with the same key and
     corpus they stay the same.  Upper and lower case count as one entity.  Texts without entities, and null texts, stay
     as they are and are never shuffled.  Every row counts for itself, whether its doc_id is repeated or missing.  A column n_replaced that exists already is replaced.
     """
@@ -179,7 +195,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     gendered = F.min(F.when(F.col("kind").isin("female", "male"), F.struct("place", "kind"))).over(Window.partitionBy("_row", "value"))
     found = found.withColumn("_known", gendered).withColumn("kind", F.when(F.col("kind") == "family", F.coalesce("_known.kind", "kind")).otherwise(F.col("kind"))).drop("_known")
     found = cut_lineage(found)
-    surrogates = assign_surrogates(found.select("kind", "value").distinct(), key)
+    surrogates = shared_surrogates(found.select("kind", "value").distinct(), key)
     shaped = F.when(F.col("kind").isin("female", "male", "family") & (F.col("match") != F.upper("match")), F.initcap("surrogate"))
     shaped = shaped.when((F.col("match") == F.upper("match")) & (F.col("match") != F.col("value")), F.upper("surrogate")).otherwise(F.col("surrogate"))
     placed = found.join(surrogates, ["kind", "value"]).groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("place", shaped.alias("text")))).alias("_new"))

@@ -6,6 +6,8 @@ DataFrame.  All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,25 +26,36 @@ def _sized(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def _apart(docs: DataFrame, work: Callable[[DataFrame], DataFrame], used: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
+    """Work on ``docs`` while all columns but those ``used`` have other names, so that none clashes with what is added."""
+    names = [c if c in used else f"column {i}" for i, c in enumerate(docs.columns)]
+    return work(docs.toDF(*names)).select(names).toDF(*docs.columns)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a recognisable language; a missing ``lang`` is filled in."""
-    known = predict_language(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+    def identify(docs: DataFrame) -> DataFrame:
+        known = predict_language(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN)
+        return known.withColumn("lang", F.coalesce("lang", "lang_pred"))
+
+    return _apart(docs, identify, ("doc_id", "text", "lang"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group of near duplicates."""
-    return without_near_duplicates(docs, shingle=3, bits=2).select(docs.columns)
+    return _apart(docs, lambda docs: without_near_duplicates(docs, shingle=3, bits=2))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of the benchmark out of the texts."""
-    return _sized(without_leaks(find_leaks(docs, read_table(spark, tables_dir, "benchmark")))).select(docs.columns)
+    benchmark = read_table(spark, tables_dir, "benchmark")
+    return _sized(_apart(docs, lambda docs: without_leaks(find_leaks(docs, benchmark))))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets."""
-    return _sized(replace_entities(docs, SURROGATE_KEY)).select(docs.columns)
+    return _sized(_apart(docs, lambda docs: replace_entities(docs, SURROGATE_KEY)))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

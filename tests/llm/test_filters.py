@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from carekpi.llm.decontamination import find_leaks, without_leaks
 from carekpi.llm.labelled_urls import labelled_urls
-from carekpi.llm.language_id import identify_languages, is_held_out, predict_language
+from carekpi.llm.language_id import build_model, count_contexts, identify_languages, is_held_out, predict_language, training_bytes
 from carekpi.llm.pii import assign_surrogates, replace_entities
 from carekpi.llm.queries import page_verdicts
 from carekpi.llm.url_filter import Rule, judge_urls
@@ -58,11 +60,45 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !?", None), (4, "abc", None)], "doc_id long, text string, lang string")
-    assert {r.doc_id: r.lang_pred for r in identify_languages(docs).collect()} == dict.fromkeys(range(1, 5), "und")
+    docs = spark.createDataFrame([(1, None, "en"), (2, "", "en"), (3, "12 !?", None), (4, "abc", None), (5, "½ ² Ⅷ", "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(docs).collect()} == dict.fromkeys(range(1, 6), "und")
+    trained = identify_languages(docs.unionByName(docs.withColumns({"doc_id": F.col("doc_id") + 10, "text": F.lit("some words"), "lang": F.lit("en")})))
+    assert {r.doc_id for r in trained.where("lang_pred = 'und'").collect()} == {1, 2, 3, 5}
     assert predict_language(docs, None).where("score > 0").isEmpty()
 
 
+def test_code_lengths_against_context_counts():
+    """Made-up texts: every byte's chance is worked out from plain counts of the contexts before it."""
+    texts = {"a": "the cat sat on the mat", "b": "der hund und die katze"}
+    model = build_model({k: count_contexts(iter([t])) for k, t in texts.items()})
+
+    def chance(coded: bytes, i: int, known: bytes) -> float:
+        for order in (3, 2, 1, 0):
+            context = coded[i - order : i]
+            followers = [known[j] for j in range(3, len(known)) if known[j - order : j] == context]
+            if followers:
+                break
+        else:
+            return 1 / 256
+        kinds, escape = len(set(followers)), 1.0
+        while True:
+            total = len(followers) + kinds
+            if coded[i] in followers:
+                return escape * followers.count(coded[i]) / total
+            escape *= kinds / total
+            if not order:
+                return escape / 256
+            order -= 1
+            context = coded[i - order : i]
+            followers = [known[j] for j in range(3, len(known)) if known[j - order : j] == context]
+            kinds = len(set(followers))
+
+    for text in ("the hat", "die katze", "x"):
+        coded = training_bytes(text)
+        expected = [-sum(math.log2(chance(coded, i, training_bytes(t))) for i in range(3, len(coded))) for t in texts.values()]
+        assert model.code_lengths([text])[0] == pytest.approx(expected, rel=1e-5)
+
+
 def test_surrogates_keep_form_identity_and_clean_text(spark):
     # All persons, addresses and numbers here are invented.
     texts = [
@@ -121,6 +157,26 @@ def test_later_mentions_of_a_name_get_its_surrogate(spark):
     assert found[2].text == texts[2]
 
 
+def test_a_person_keeps_one_name_whatever_the_title(spark):
+    # The person is invented.
+    texts = ["Mrs. Anna Kovacs called.", "Dr. Anna Kovacs called.", "Prof. Kovacs called."]
+    found = {r.doc_id: r.text for r in replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    match = re.fullmatch(r"Mrs\. (\w+na) (\w+ler) called\.", found[0])
+    assert match and found[1] == f"Dr. {match[1]} {match[2]} called." and found[2] == f"Prof. {match[2]} called."
+
+
+def test_account_numbers_and_long_addresses(spark):
+    # All numbers are invented.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "123-45-6789", "2001:db8:0:0:0:ff00:42:8329", "2001:db8::ff00:42"]
+    others = ["12:30:45", "ISO27001 2013", "000-12-3456", "1:2", "std::map"]
+    docs = spark.createDataFrame([(i, f"See {n}, please.") for i, n in enumerate(numbers + others)], "doc_id long, text string")
+    found = {r.doc_id: r for r in replace_entities(docs, "key").collect()}
+    shape = lambda text: re.sub(r"[A-Za-z0-9]", "0", text)
+    for i, number in enumerate(numbers):
+        assert found[i].n_replaced == 1 and number not in found[i].text and shape(found[i].text) == shape(f"See {number}, please."), found[i]
+    assert [found[i + len(numbers)].text for i in range(len(others))] == [f"See {n}, please." for n in others]
+
+
 def test_surrogates_are_never_shared(spark):
     values = [("email", f"{a}{b}@x.test") for a in "abcdefghijklmnop" for b in "abcdefghijklmnop"]
     rows = assign_surrogates(spark.createDataFrame(values, "kind string, value string"), "key").collect()
@@ -155,3 +211,17 @@ def test_stages_in_turn(spark, sf0001):
     for name, stage in corpus_pipeline.STAGES:
         kept = stage(spark, docs.where("doc_id < 0"), sf0001)
         assert kept.isEmpty(), name
+
+
+def test_stages_keep_own_columns(spark, sf0001):
+    """Made-up documents with columns that bear the names of what the stages add."""
+    import corpus_pipeline
+
+    names = ["n_words", "score", "n_replaced", "leaked_items", "_row", "lang_pred", "a.b"]
+    own = {n: F.concat(F.lit(f"{n} of "), F.col("doc_id").cast("string")) for n in names}
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumns(own)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns, name
+        rows = kept.collect()
+        assert rows and all(r[n] == f"{n} of {r.doc_id}" for r in rows for n in names), name
