@@ -20,24 +20,18 @@ from carekpi.schema import DETAIL_KEYS, TOTAL_COLUMNS
 ALL_MEASURES = TOTAL_COLUMNS + KPI_COLUMNS
 
 
-def total_expressions() -> list[Column]:
-    """The five additive totals; an all-null group sums to null."""
+def total_expressions(exact: bool = False) -> list[Column]:
+    """The five additive totals; an all-null group sums to null.  Money is a double, or with ``exact`` stays a decimal."""
+    money = "decimal(38,2)" if exact else "double"
     return [
         F.sum("lives").cast("bigint").alias("total_lives"),
-        F.sum("revenue").cast("double").alias("total_revenue"),
-        F.sum("cost").cast("double").alias("total_cost"),
+        F.sum("revenue").cast(money).alias("total_revenue"),
+        F.sum("cost").cast(money).alias("total_cost"),
         F.sum("users").cast("bigint").alias("total_users"),
         F.sum("procedures").cast("bigint").alias("total_procedures"),
     ]
 
 
-def exact_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Lives, revenue and cost for any grouping keys, money as exact decimals."""
-    return fact.groupBy(*keys).agg(
-        F.sum("lives").alias("total_lives"), F.sum("revenue").alias("total_revenue"), F.sum("cost").alias("total_cost")
-    )
-
-
 def with_kpis(totals: DataFrame) -> DataFrame:
     """Append the five KPIs computed from the total_* columns."""
     return totals.withColumns(kpi_columns())
@@ -48,14 +42,18 @@ def row_kpis(fact: DataFrame) -> DataFrame:
     return fact.withColumns(kpi_columns(lives="lives", revenue="revenue", cost="cost", users="users"))
 
 
-def aggregate_kpis(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Totals and KPIs for any grouping keys; a null key value is a group of its own."""
-    return with_kpis(fact.groupBy(*keys).agg(*total_expressions())).select(*keys, *ALL_MEASURES)
+def aggregate_kpis(fact: DataFrame, keys: Sequence[str], exact: bool = False) -> DataFrame:
+    """Totals and KPIs for any grouping keys; a null key value is a group of its own.
+
+    With ``exact``, here and in the grains below, total revenue and cost are decimals, so that they can be added up and
+    compared to the cent.
+    """
+    return with_kpis(fact.groupBy(*keys).agg(*total_expressions(exact))).select(*keys, *ALL_MEASURES)
 
 
-def kpi_detail(fact: DataFrame) -> DataFrame:
+def kpi_detail(fact: DataFrame, exact: bool = False) -> DataFrame:
     """Detail view: month and full slice (contract type, line, region, state, plan); city summed away."""
-    return aggregate_kpis(fact, DETAIL_KEYS)
+    return aggregate_kpis(fact, DETAIL_KEYS, exact)
 
 
 def region_summary(fact: DataFrame) -> DataFrame:
@@ -85,16 +83,16 @@ def monthly_kpis(fact: DataFrame) -> DataFrame:
     return aggregate_kpis(fact, ["year_month"])
 
 
-def product_monthly_kpis(fact: DataFrame) -> DataFrame:
-    return aggregate_kpis(fact, ["year_month", "product"])
+def product_monthly_kpis(fact: DataFrame, exact: bool = False) -> DataFrame:
+    return aggregate_kpis(fact, ["year_month", "product"], exact)
 
 
-def region_monthly_kpis(fact: DataFrame) -> DataFrame:
-    return aggregate_kpis(fact, ["year_month", "region"])
+def region_monthly_kpis(fact: DataFrame, exact: bool = False) -> DataFrame:
+    return aggregate_kpis(fact, ["year_month", "region"], exact)
 
 
-def contract_monthly_kpis(fact: DataFrame) -> DataFrame:
-    return aggregate_kpis(fact, ["year_month", "contract_type"])
+def contract_monthly_kpis(fact: DataFrame, exact: bool = False) -> DataFrame:
+    return aggregate_kpis(fact, ["year_month", "contract_type"], exact)
 
 
 def loss_ratio_by_product(fact: DataFrame) -> DataFrame:

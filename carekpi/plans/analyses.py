@@ -62,12 +62,13 @@ def state_region_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the dashboard's grains, as their own jobs compute them, add up to the fact in every month."""
     fact = load_clean_fact(spark, tables_dir)
     grains = {
-        "detail": aggregates.exact_totals(fact, aggregates.DETAIL_KEYS),
-        "product": aggregates.exact_totals(fact, ["year_month", "product"]),
-        "region": aggregates.exact_totals(fact, ["year_month", "region"]),
-        "contract": aggregates.exact_totals(fact, ["year_month", "contract_type"]),
+        "detail": aggregates.kpi_detail(fact, exact=True),
+        "product": aggregates.product_monthly_kpis(fact, exact=True),
+        "region": aggregates.region_monthly_kpis(fact, exact=True),
+        "contract": aggregates.contract_monthly_kpis(fact, exact=True),
     }
     return audits.grain_reconciliation(fact, grains)
 

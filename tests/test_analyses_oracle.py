@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from carekpi.operators import aggregates
 from carekpi.plans import analyses, dashboard, exports, loads, publishing
 from carekpi.plans import analyses_sql as sql
 from carekpi.plans.analyses import cost_quartiles_approx, plan_city_footprint_approx
@@ -53,6 +54,14 @@ def test_grain_reconciliation_is_consistent(spark, sf001):
     assert rows and all(r.consistent for r in rows)
 
 
+@pytest.mark.parametrize("grain", ["kpi_detail", "product_monthly_kpis", "region_monthly_kpis", "contract_monthly_kpis"])
+def test_grain_reconciliation_notices_a_broken_grain(spark, sf0001, monkeypatch, grain):
+    """Each of the four grains in turn loses its rows with the most lives."""
+    whole = getattr(aggregates, grain)
+    monkeypatch.setattr(aggregates, grain, lambda fact, **options: whole(fact, **options).where("total_lives < 1000"))
+    assert analyses.grain_reconciliation(spark, sf0001).where("NOT consistent").count() > 0
+
+
 def test_cost_quartiles_approx_rank_bounds(spark, sf001):
     """Each approximate quartile is one of the plan's costs, within 0.01 n of the exact rank."""
     _, exact = duck_rows(

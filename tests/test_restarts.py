@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from carekpi.operators import aggregates, audits
 from carekpi.operators.cleaning import clean_fact
@@ -108,7 +109,7 @@ def test_exported_text_with_line_breaks_stays_one_record(spark):
 
 def test_large_totals_reconcile_to_the_cent(spark):
     fact = spark.createDataFrame([fact_row(p, "9999999999999.37", r) for p in "AB" for r in "XYZ" for _ in range(5)], FACT_SCHEMA)
-    grain = aggregates.exact_totals(fact, ["year_month", "product"])
-    broken = grain.selectExpr("year_month", "product", "total_lives", "total_revenue + 0.01 AS total_revenue", "total_cost")
+    grain = aggregates.product_monthly_kpis(fact, exact=True)
+    broken = grain.withColumn("total_revenue", F.expr("total_revenue + 0.01"))
     assert audits.grain_reconciliation(fact, {"product": grain}).first().consistent is True
     assert audits.grain_reconciliation(fact, {"product": broken}).first().consistent is False
