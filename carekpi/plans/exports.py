@@ -11,7 +11,7 @@ from carekpi.plans.loads import read_fact_table, write_fact_table
 from carekpi.plans.portfolio import load_clean_fact
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA, TEXT_LIMITS
 from carekpi.session import cut_lineage, scratch_path
-from carekpi.sources.csv_lines import data_lines, parse_fact_lines
+from carekpi.sources.csv_lines import data_lines, parse_fact_fields, parse_fact_lines
 from carekpi.sources.tables import export_lines
 
 log = logging.getLogger(__name__)
@@ -33,25 +33,35 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Files with quoted line breaks are read by one task each, so none should be large.
+FILE_RECORDS = 1_000_000
+
+
 class CsvLoadError(ValueError):
     """A bulk load found invalid lines and loaded nothing."""
 
 
 def export_csv(fact: DataFrame, path: str) -> None:
-    """Write the 15 fact columns in fixed order as CSV files, one header line per file."""
-    fact.select(*FACT_COLUMNS).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write the 15 fact columns in fixed order as CSV files of bounded size, one header line per file."""
+    fact.select(*FACT_COLUMNS).write.mode("overwrite").option("maxRecordsPerFile", FILE_RECORDS).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The records of exported CSV files as text (column ``line``), header lines dropped.
+def read_csv_fields(spark: SparkSession, path: str) -> DataFrame:
+    """The records of exported CSV files, header lines dropped: the 15 columns as text, unquoted.
 
-    A record whose quoted text holds line breaks stays one row.
+    ``_fields`` is 0 for a record that does not have 15 fields.  Quoted line breaks stay in their field.
     """
-    marker = "\x01"  # tells an empty text from a null while reading
-    options = CSV_WRITE_OPTIONS | {"multiLine": "true", "emptyValue": marker}
-    fields = spark.read.schema(", ".join(f"{c} string" for c in FACT_COLUMNS)).options(**options).csv(path)
+    marker = "\uffff" * 2  # tells an empty text from a null while reading; no text holds these non-characters
+    options = CSV_WRITE_OPTIONS | {"multiLine": "true", "emptyValue": marker, "columnNameOfCorruptRecord": "_broken"}
+    schema = ", ".join(f"{c} string" for c in (*FACT_COLUMNS, "_broken"))
     texts = [F.when(F.col(c) == marker, "").otherwise(F.col(c)).alias(c) for c in FACT_COLUMNS]
-    return fields.select(F.to_csv(F.struct(*texts), CSV_WRITE_OPTIONS).alias("line"))
+    fields = F.when(F.col("_broken").isNull(), len(FACT_COLUMNS)).otherwise(0)
+    return spark.read.schema(schema).options(**options).csv(path).select(*texts, fields.alias("_fields"))
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The records of exported CSV files as they are written (column ``line``), header lines dropped."""
+    return read_csv_fields(spark, path).select(F.to_csv(F.struct(*FACT_COLUMNS), CSV_WRITE_OPTIONS).alias("line"))
 
 
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,25 +79,29 @@ def conform_lines(lines: DataFrame) -> DataFrame:
     return parse_fact_lines(data_lines(lines) if "line_no" in lines.columns else lines)
 
 
-def import_csv(lines: DataFrame, target_path: str) -> DataFrame:
-    """Load export lines into the fact table at ``target_path``, all or nothing.
+def load_checked(checked: DataFrame, target_path: str) -> DataFrame:
+    """Load checked records into the fact table at ``target_path``, all or nothing.
 
-    The target is first created empty.  Lines are validated in one pass; only
-    if none is invalid is the table written, so a failed load leaves it empty.
-    Raises :class:`CsvLoadError` on any invalid line.
+    The target is first created empty.  Only if no record is invalid is the table written, so a failed load leaves it
+    empty.  Records are checked once, stored, and then counted and written.  Raises :class:`CsvLoadError` on any invalid one.
     """
-    spark = lines.sparkSession
+    spark = checked.sparkSession
     write_fact_table(spark.createDataFrame([], FACT_SCHEMA), target_path)
-    parsed = conform_lines(lines)
-    invalid = parsed.where(~F.col("accepted")).count()
+    checked = cut_lineage(checked.select("accepted", *FACT_COLUMNS))
+    invalid = checked.where(~F.col("accepted")).count()
     if invalid:
         raise CsvLoadError(f"{invalid} invalid data lines; nothing loaded")
-    write_fact_table(parsed.select(*FACT_COLUMNS), target_path)
+    write_fact_table(checked.select(*FACT_COLUMNS), target_path)
     loaded = read_fact_table(spark, target_path)
     log.info("bulk load: %d rows loaded", loaded.count())
     return loaded
 
 
+def import_csv(lines: DataFrame, target_path: str) -> DataFrame:
+    """Load export lines into the fact table at ``target_path``, all or nothing; see :func:`load_checked`."""
+    return load_checked(conform_lines(lines), target_path)
+
+
 def csv_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all export lines; on any invalid line the load fails and the (empty) table is returned."""
     target = scratch_path(spark, "csv_bulk_load")
@@ -125,10 +139,10 @@ def csv_fact_transfer(spark: SparkSession, tables_dir: str) -> DataFrame:
     fact = cut_lineage(load_clean_fact(spark, tables_dir))  # cleaned once for both outputs
     export_csv(fact.where(fits_fact_table()), f"{root}/csv")
     fact.where(~fits_fact_table()).write.parquet(f"{root}/quarantine")
-    lines = read_csv_lines(spark, f"{root}/csv")
-    loaded = import_csv(lines, f"{root}/fact")
+    exported = read_csv_fields(spark, f"{root}/csv")
+    loaded = load_checked(parse_fact_fields(exported), f"{root}/fact")
     quarantined = spark.read.parquet(f"{root}/quarantine")
-    log.info("exported %d, loaded %d, quarantined %d rows", lines.count(), loaded.count(), quarantined.count())
+    log.info("exported %d, loaded %d, quarantined %d rows", exported.count(), loaded.count(), quarantined.count())
     return loaded
 
 
@@ -141,7 +155,7 @@ def csv_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     # relational limits would refuse (no period, over-long text), so values are
     # parsed without those limits and compared exactly; only a line that does
     # not split into the 15 fields counts as unreadable.
-    back = parse_fact_lines(read_csv_lines(spark, path), null_rejected=False).withColumn(
+    back = parse_fact_fields(read_csv_fields(spark, path), null_rejected=False).withColumn(
         "accepted", ~F.array_contains("violations", "field_count")
     )
     written = fact.select(*FACT_COLUMNS, F.lit(1).alias("_w"), F.lit(0).alias("_r"), F.lit(0).alias("_bad"))

@@ -17,8 +17,9 @@ from carekpi.schema import FACT_COLUMNS, TEXT_LIMITS
 HEADER = ",".join(FACT_COLUMNS)
 
 # A comma followed by an even number of quotes up to the end of the line lies
-# outside any quoted field.
+# outside any quoted field.  Finding it by this pattern reads the rest of the line at every comma.
 _SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_MARK = "\uffff"  # a code point that is no character, and so stands in no normal text
 _INTEGER = r"^\s*[+-]?\d+\s*$"
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
@@ -35,8 +36,18 @@ def strip_line(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Array of raw field strings (quotes still on)."""
-    return F.split(line, _SEPARATOR, -1)
+    """Array of raw field strings (quotes still on).
+
+    A line with quotes is cut at these first, so that its length, not its number of commas, decides the work.
+    """
+    parts = F.split(line, '"', -1)
+    outside = lambda part, i: F.when((F.size(parts) - 1 - i) % 2 == 0, F.replace(part, F.lit(","), F.lit(_MARK))).otherwise(part)
+    marked = F.split(F.array_join(F.transform(parts, outside), '"'), _MARK, -1)
+    return (
+        F.when(~line.contains('"'), F.split(line, ",", -1))
+        .when(~line.contains(_MARK), marked)
+        .otherwise(F.split(line, _SEPARATOR, -1))
+    )
 
 
 def unquote_field(field: Column) -> Column:
@@ -67,17 +78,23 @@ def _money_value(text: Column) -> tuple[Column, Column]:
 
 
 def parse_fact_lines(lines: DataFrame, line_col: str = "line", null_rejected: bool = True) -> DataFrame:
-    """Typed fact columns plus ``accepted`` and ``violations`` for each data line.
+    """Typed fact columns plus ``accepted`` and ``violations`` for each data line; see :func:`parse_fact_fields`."""
+    with_fields = lines.withColumn("_raw", split_fields(strip_line(F.col(line_col)))).drop(line_col)
+    texts = {name: unquote_field(F.get(F.col("_raw"), i)) for i, name in enumerate(FACT_COLUMNS)}
+    fields = with_fields.select("*", *[text.alias(name) for name, text in texts.items()], F.size("_raw").alias("_fields"))
+    return parse_fact_fields(fields.drop("_raw"), null_rejected)
+
+
+def parse_fact_fields(fields: DataFrame, null_rejected: bool = True) -> DataFrame:
+    """Typed fact columns plus ``accepted`` and ``violations`` for rows of unquoted texts in the fact columns.
 
-    Violations are listed in a fixed order, each once; with ``field_count`` no
-    other code is listed.  Rejected lines carry null in every typed column
-    unless ``null_rejected`` is false, in which case every value that parses
-    is kept (used to check a round trip independently of the table limits).
+    ``_fields`` tells how many fields a record had.  Violations are listed in a fixed order, each once; with
+    ``field_count`` no other code is listed.  Rejected records carry null in every typed column unless
+    ``null_rejected`` is false, in which case every value that parses is kept (used to check a round trip
+    independently of the table limits).
     """
-    fields = split_fields(strip_line(F.col(line_col)))
-    with_fields = lines.withColumn("_raw", fields)
-    raw = {name: unquote_field(F.get(F.col("_raw"), i)) for i, name in enumerate(FACT_COLUMNS)}
-    n_fields = F.size(F.col("_raw"))
+    raw = {name: F.col(name) for name in FACT_COLUMNS}
+    n_fields = F.col("_fields")
 
     period_text = raw["period_date"]
     period = F.when(period_text.rlike(_ISO_DATE), F.try_to_date(period_text, "yyyy-MM-dd"))
@@ -129,8 +146,8 @@ def parse_fact_lines(lines: DataFrame, line_col: str = "line", null_rejected: bo
         "users": ints["users"],
         "procedures": ints["procedures"],
     }
-    checked = with_fields.withColumn("violations", codes).withColumn("accepted", F.size("violations") == 0)
-    keep = [c for c in lines.columns if c != line_col]
+    checked = fields.withColumn("violations", codes).withColumn("accepted", F.size("violations") == 0)
+    keep = [c for c in fields.columns if c not in (*FACT_COLUMNS, "_fields")]
     return checked.select(
         *keep,
         "accepted",

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from carekpi.plans.exports import CsvLoadError, import_csv, conform_lines, read_csv_lines, export_csv
+from carekpi.plans.exports import CsvLoadError, conform_lines, export_csv, import_csv, read_csv_fields, read_csv_lines
 from carekpi.schema import FACT_SCHEMA
-from carekpi.sources.csv_lines import HEADER, parse_fact_lines
+from carekpi.sources.csv_lines import HEADER, parse_fact_fields, parse_fact_lines, split_fields
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -69,5 +71,20 @@ def test_export_round_trip_keeps_awkward_text(spark):
     text = sorted(r.line for r in lines.collect())
     assert text[0] == ",,,,,,,,,,,,,,"
     assert text[1] == '2024-01-01,2024,1,2024-01,COLETIVO,"","A, ""B""",SP,SUDESTE,ÁGUA\tVIVA,1,-1.50,,0,'
-    back = parse_fact_lines(lines, null_rejected=False).select(*FACT_SCHEMA.names)
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, fact.collect()), key=str)
+    for back in (parse_fact_lines(lines, null_rejected=False), parse_fact_fields(read_csv_fields(spark, path), null_rejected=False)):
+        assert sorted(map(tuple, back.select(*FACT_SCHEMA.names).collect()), key=str) == sorted(map(tuple, fact.collect()), key=str)
+
+
+def test_split_fields(spark):
+    """Made-up lines with quotes in odd places, cut at every comma that an even number of quotes follows."""
+    lines = ["", "a", "a,,b,", '"a,b",c', '"a ""x, y"" b",,"",c', 'a"b,c"d,e', 'a,"b,c', '",",",",\uffff', ",\uffff,"]
+    split = spark.createDataFrame([(x,) for x in lines], "line string").select("line", split_fields(F.col("line")).alias("fields"))
+    for line, fields in split.collect():
+        assert fields == re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*$)', line)
+
+
+def test_records_with_missing_fields_are_noticed(spark):
+    path = tempfile.mkdtemp(prefix="csv-")
+    with open(f"{path}/a.csv", "w", encoding="utf-8") as file:
+        file.write(f"{HEADER}\n{GOOD[0]}\n{BAD[4]}\n")
+    assert sorted(tuple(r.violations) for r in parse_fact_fields(read_csv_fields(spark, path)).collect()) == [(), ("field_count",)]
