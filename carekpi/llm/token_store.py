@@ -2,8 +2,8 @@
 
 A store is a folder with two Parquet tables.  ``dictionary`` has one row: the zstandard dictionary, its SHA-256, the
 width of an id in bytes.  ``blocks`` has one row for every run of documents: their ids and token counts, the offset
-of each compressed document in ``data``, and the hash of the dictionary they need.  One short document can thus be
-read from its block without unpacking its neighbours.  Blocks of a part follow each other, and parts follow each
+of each compressed document in ``data``, the hash of the dictionary they need, and the first and last document id.  One
+short document can thus be read from its block without reading other files or unpacking its neighbours.  Blocks of a part follow each other, and parts follow each
 other by document id.
 """
 
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +25,7 @@ from carekpi.llm.library_tokens import id_encoder, library_tokenizer
 from carekpi.llm.word_pieces import read_tokenizer, tokenizer_path
 
 BATCH_BYTES = 2 << 20
-BLOCKS = "part int, block int, start_in_part long, dictionary_hash string, doc_ids array<long>, lengths array<long>, offsets array<long>, data binary"
+BLOCKS = "part int, block int, start_in_part long, dictionary_hash string, first_doc long, last_doc long, doc_ids array<long>, lengths array<long>, offsets array<long>, data binary"
 
 
 def train_dictionary(samples: list[bytes], size: int = 32_768) -> bytes:
@@ -65,8 +66,10 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
             packed = [packer.compress(a.tobytes()) for a in arrays]
             lengths = [len(a) for a in arrays]
             offsets = [0, *np.cumsum([len(p) for p in packed]).tolist()]
-            row = [part, number, start, digest, batch.column("doc_id").to_pylist(), lengths, offsets, b"".join(packed)]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.string(), *[pa.list_(pa.int64())] * 3, pa.binary()]
+            ids = batch.column("doc_id")
+            bounds = pc.min_max(ids).as_py()  # nulls don't count
+            row = [part, number, start, digest, bounds["min"], bounds["max"], ids.to_pylist(), lengths, offsets, b"".join(packed)]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), *[pa.list_(pa.int64())] * 3, pa.binary()]
             names = [f.split()[0] for f in BLOCKS.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=names)
             start += sum(lengths)
@@ -105,8 +108,10 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> np.ndarray | None:
     """The ids of one document, unpacking nothing else; None if the store lacks it."""
-    at = F.array_position("doc_ids", F.lit(doc_id).cast("long")).cast("int")
-    found = spark.read.parquet(f"{path}/blocks").where(F.array_contains("doc_ids", F.lit(doc_id).cast("long")))
+    wanted = F.lit(doc_id).cast("long")
+    at = F.array_position("doc_ids", wanted).cast("int")
+    near = spark.read.parquet(f"{path}/blocks").where((F.col("first_doc") <= wanted) & (F.col("last_doc") >= wanted))
+    found = near.where(F.array_contains("doc_ids", wanted))
     frame = "substring(data, CAST(offsets[at - 1] AS INT) + 1, CAST(offsets[at] - offsets[at - 1] AS INT)) AS frame"
     row = found.withColumn("at", at).selectExpr(frame).first()
     if row is None:
