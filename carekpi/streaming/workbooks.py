@@ -6,7 +6,8 @@ arrival to exactly one micro-batch.  ``foreachBatch`` decodes the batch's
 workbooks from their cells and writes them to the batch's own folder of the
 landed table with overwrite, so a batch replayed after a failure replaces its
 own output instead of adding to it.  File ids landed by other batches are
-skipped, so a re-delivered file is never landed twice.
+skipped, so a re-delivered file is never landed twice.  Cells and landed rows are
+read within the range of the batch's file ids only, which Parquet statistics serve.
 """
 
 from __future__ import annotations
@@ -51,14 +52,15 @@ def land_workbooks(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        files = batch
+        files = cut_lineage(batch.dropDuplicates(["file_id"]))
+        ends = files.agg(F.min("file_id").alias("first"), F.max("file_id").alias("last")).first()
+        near = lambda column: F.col(column).between(ends["first"], ends["last"])
         if _path_exists(session, landed_path):
             # A replayed batch must not take its own earlier output for files that others landed.
             landed = session.read.schema("_file_id long, batch long").parquet(landed_path)
-            done = landed.where(F.col("batch") != batch_id).select("_file_id").distinct()
-            files = files.join(done, files["file_id"] == done["_file_id"], "left_anti")
-        files = cut_lineage(files.dropDuplicates(["file_id"]))
-        decoded = read_workbooks(files, cells.join(files.select("file_id"), "file_id", "left_semi"), keep_file_id=True)
+            done = landed.where((F.col("batch") != batch_id) & near("_file_id")).select("_file_id").distinct()
+            files = cut_lineage(files.join(done, files["file_id"] == done["_file_id"], "left_anti"))
+        decoded = read_workbooks(files, cells.where(near("file_id")).join(files.select("file_id"), "file_id", "left_semi"), keep_file_id=True)
         rows = decoded.withColumnRenamed("file_id", "_file_id")
         rows.write.mode("overwrite").parquet(f"{landed_path}/batch={batch_id}")
 

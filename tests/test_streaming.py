@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from carekpi.operators import aggregates, reports
@@ -50,6 +51,23 @@ def test_streaming_totals_alerts_and_ranking_resume_and_match_batch(spark):
     assert_same_rows(ranking, expected_ranking.columns, expected_ranking.collect())
 
 
+def test_merged_totals_replace_earlier_batches(spark, monkeypatch):
+    monkeypatch.setattr(movements, "MERGE_AFTER", 2)
+    landing, state = tempfile.mkdtemp(prefix="arrivals-") + "/in", tempfile.mkdtemp(prefix="merged-")
+    for start in range(0, len(EDGE_ROWS), 5):
+        _arrive(spark, landing, EDGE_ROWS[start : start + 5])
+    found = movements.monthly_totals(spark, landing, state)
+    expected = aggregates.monthly_kpis(clean_fact(spark.createDataFrame(EDGE_ROWS, RAW_MOVEMENT_SCHEMA)))
+    assert_same_rows(found, expected.columns, expected.collect())
+    merged, later = movements.unmerged_batches(spark, f"{state}/totals")
+    assert merged >= 1 and len(later) < 2
+    assert all(f"batch={b}/" not in f for b in range(merged) for f in found.inputFiles())
+    # A merge that was stopped on the way does not count.
+    spark.range(0).write.parquet(f"{state}/totals_merged/batch=99")
+    os.remove(f"{state}/totals_merged/batch=99/_SUCCESS")
+    assert_same_rows(movements.read_totals(spark, f"{state}/totals", ["year_month"]), expected.columns, expected.collect())
+
+
 def test_workbook_stream_lands_each_file_once(spark):
     files, cells = made_up_workbooks(spark)
     arrivals = tempfile.mkdtemp(prefix="inbox-") + "/files"
