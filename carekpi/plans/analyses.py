@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carekpi.operators import aggregates, audits, diagnostics, level_shifts, loss_ratios, misspellings
+from carekpi.operators import aggregates, audits, cost_sketches, diagnostics, level_shifts, loss_ratios, misspellings
 from carekpi.plans.portfolio import load_clean_fact, typed_movements
+from carekpi.session import scratch_path
 from carekpi.sources.tables import plan_movements
 
 
@@ -35,6 +36,13 @@ def cost_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.cost_quartiles_approx(load_clean_fact(spark, tables_dir))
 
 
+def yearly_cost_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles of row cost per plan in the last twelve months and the twelve before, from stored monthly sketches."""
+    path = scratch_path(spark, "cost_sketches")
+    cost_sketches.store_cost_sketches(load_clean_fact(spark, tables_dir), path)
+    return cost_sketches.yearly_cost_quartiles(cost_sketches.read_cost_sketches(spark, path))
+
+
 def cost_outliers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.cost_outliers_approx(load_clean_fact(spark, tables_dir))
 
