@@ -41,7 +41,8 @@ IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 SOCIAL_SECURITY = r"(?<!\d-)(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\w)"
 _HEX = "[0-9A-Fa-f]{1,4}"
 ADDRESS_6 = rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])"
-SECRET = r"(?:AKIA[A-Z0-9]{16}(?!\w)|(?<=(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,})"
+# Cheap conditions stand first, here and below, as the long look behind would slow down every word.
+SECRET = r"(?:AKIA[A-Z0-9]{16}(?!\w)|(?=[A-Za-z0-9+/_-]{8})(?<=[=:] {0,2}[\"']?)(?<=(?i:password|passwd|secret|token|api_key) {0,2}[=:] {0,2}[\"']?)[A-Za-z0-9+/_-]{8,})"
 # Group 1 is a woman's given name, group 2 a man's; a name without a group is a family name, or follows a neutral title.
 NAME = (
     rf"(?=\p{{Lu}})(?!(?:{TITLE})(?!\p{{L}}))(?:(?<=(?<!\p{{L}})(?:{FEMALE})\.? )({_WORD})(?= \p{{Lu}}\p{{L}})"
@@ -49,7 +50,7 @@ NAME = (
     rf"|(?<=(?<!\p{{L}})(?:{TITLE})\.? (?:\p{{Lu}}[\p{{L}}'’-]{{1,30}} )?){_WORD})"
 )
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
-ENTITY = rf"{_START}(?:{EMAIL}|{SECRET}|{ADDRESS}|{CARD}|{SOCIAL_SECURITY}|{PHONE}|{IBAN}|{ADDRESS_6}|{NAME})"
+ENTITY = rf"{_START}(?:{EMAIL}|{SECRET}|(?=[\d+(])(?:{ADDRESS}|{CARD}|{SOCIAL_SECURITY}|{PHONE})|{IBAN}|{ADDRESS_6}|{NAME})"
 
 SYLLABLES = {
     "latin": ["ba", "de", "fi", "go", "lu", "ma", "ne", "pi", "ro", "su", "ta", "ve", "ki", "do", "la", "mi"],
