@@ -8,6 +8,7 @@ landed table with overwrite, so a batch replayed after a failure replaces its
 own output instead of adding to it.  File ids landed by other batches are
 skipped, so a re-delivered file is never landed twice.  Cells and landed rows are
 read within the range of the batch's file ids only, which Parquet statistics serve.
+A batch takes many workbooks at once: its joins and writes cost about the same for one as for hundreds.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def land_workbooks(
     cells: DataFrame,
     landed_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Land every arrival available now, then stop; rerunning resumes where it stopped.
 

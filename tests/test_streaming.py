@@ -81,3 +81,14 @@ def test_workbook_stream_lands_each_file_once(spark):
     landed = land_workbooks(spark, arrivals, cells, f"{root}/landed", f"{root}/ckpt")
     expected = read_workbooks(files, cells)
     assert_same_rows(landed, expected.columns, expected.collect())
+
+
+def test_waiting_workbooks_land_together(spark):
+    files, cells = made_up_workbooks(spark)
+    root = tempfile.mkdtemp(prefix="together-")
+    for number in (1, 2, 3):
+        files.where(f"file_id = {number}").coalesce(1).write.mode("append").parquet(f"{root}/files")
+    landed = land_workbooks(spark, f"{root}/files", cells, f"{root}/landed", f"{root}/ckpt")
+    assert [name for name in os.listdir(f"{root}/landed") if name.startswith("batch=")] == ["batch=0"]
+    expected = read_workbooks(files, cells)
+    assert_same_rows(landed, expected.columns, expected.collect())
