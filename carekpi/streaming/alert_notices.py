@@ -59,12 +59,13 @@ def follow_deliveries(rows: list[dict], rise: float, min_lives: int) -> Iterator
 
 
 def cost_alert_notices(
-    spark: SparkSession, landing_dir: str, state_root: str, files_per_batch: int = 12, rise: float = 10.0, min_lives: int = 30
+    spark: SparkSession, landing_dir: str, state_root: str, files_per_batch: int | None = None, rise: float = 10.0, min_lives: int = 30
 ) -> DataFrame:
     """Process all deliveries in ``landing_dir`` that have not been seen, and return the notices of all so far.
 
     A cost alert is a plan-month with at least ``min_lives`` lives whose cost per life rose by more than ``rise`` percent
-    over the plan's month before.  Each delivery (file month) must arrive in one file, in order.
+    over the plan's month before.  A delivery (file month) may have many files, but all must be there when the job starts,
+    and no earlier delivery may follow.  With ``files_per_batch``, each must be one file, written in order.
     """
     fact = clean_fact(movement_stream(spark, landing_dir, files_per_batch), keep=("source_file",))
     schema = spark.createDataFrame([], ROWS).schema

@@ -31,3 +31,15 @@ def test_alerts_are_raised_corrected_and_withdrawn(spark, tmp_path):
         ("2024-04", "A", "2024-02", "withdrawn", None),
     }
     assert run() == notices
+
+
+def test_a_delivery_of_many_files_is_followed_as_one(spark, tmp_path):
+    landing, state = tmp_path / "landing", str(tmp_path / "state")
+    deliver(spark, landing, "2024-02", ("A", "2024-01", 100, 1000.0))
+    for _ in range(13):
+        deliver(spark, landing, "2024-02", ("A", "2024-02", 10, 120.0))
+    notices = {tuple(r) for r in cost_alert_notices(spark, str(landing), state).collect()}
+    assert notices == {("2024-02", "A", "2024-02", "raised", 20.0)}
+    deliver(spark, landing, "2024-03", ("A", "2024-02", 0, 130.0))
+    notices |= {("2024-03", "A", "2024-02", "corrected", 30.0)}
+    assert {tuple(r) for r in cost_alert_notices(spark, str(landing), state).collect()} == notices
