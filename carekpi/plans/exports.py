@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carekpi.plans.loads import read_fact_table, write_fact_table
 from carekpi.plans.portfolio import load_clean_fact
 from carekpi.schema import FACT_COLUMNS, FACT_SCHEMA, TEXT_LIMITS
-from carekpi.session import cut_lineage, scratch_path
+from carekpi.session import cut_lineage, scratch_path, spread
 from carekpi.sources.csv_lines import data_lines, parse_fact_fields, parse_fact_lines
 from carekpi.sources.tables import export_lines
 
@@ -163,8 +163,9 @@ def csv_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         *FACT_COLUMNS, F.lit(0).alias("_w"), F.lit(1).alias("_r"), F.when(F.col("accepted"), 0).otherwise(1).alias("_bad")
     )
     # One grouping over both sides: every distinct row must occur equally often
-    # on each side (a multiset comparison that partial aggregation keeps cheap).
-    per_row = written.unionByName(read).groupBy(*FACT_COLUMNS).agg(
+    # on each side.  Nearly all rows differ, so they are spread before they are
+    # grouped: a task then holds a bounded number, not those of a whole file.
+    per_row = spread(written.unionByName(read), 2 * fact.count(), *FACT_COLUMNS).groupBy(*FACT_COLUMNS).agg(
         F.sum("_w").alias("_w"), F.sum("_r").alias("_r"), F.sum("_bad").alias("_bad")
     )
     return per_row.agg(
