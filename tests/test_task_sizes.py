@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from carekpi import session
+from carekpi.operators.care import settle_claims
 from carekpi.plans.exports import csv_round_trip_check
 from carekpi.schema import RAW_MOVEMENT_SCHEMA
 from tests.edge_rows import EDGE_ROWS
 
 
+def test_claims_are_settled_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    claims = spark.createDataFrame(
+        [(n, v, False, 1, 1, date(2024, 1, v), [("EXAM", 1, 10.0 * v)]) for n in range(11) for v in (1, 2)],
+        "claim_id long, version int, cancelled boolean, member_id long, provider_id long, service_date date, "
+        "items array<struct<procedure_type string, quantity int, amount double>>",
+    )
+    members = spark.createDataFrame(
+        [(1, "ALFA", None, None, date(2020, 1, 1), None, None)],
+        "member_id long, plan_name string, birth_date date, sales_channel string, start_date date, end_date date, waiting_until date",
+    )
+    providers = spark.createDataFrame([(1, "LAB")], "provider_id long, provider_type string")
+    settled = settle_claims(claims, members, providers)
+    settled.explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted((r.claim_id, float(r.total_amount)) for r in settled.collect()) == [(n, 20.0) for n in range(11)]
+
+
 def test_round_trip_is_compared_in_tasks_of_bounded_size(spark, monkeypatch, capsys, tmp_path):
     monkeypatch.setattr(session, "TASK_ROWS", 1)
     spark.createDataFrame(EDGE_ROWS, RAW_MOVEMENT_SCHEMA).write.parquet(f"{tmp_path}/plan_movements.parquet")
