@@ -4,13 +4,14 @@ Vectors are scaled to length one and projected at random to eight dimensions, wh
 the space into cells.  Close vectors fall into the same or neighbouring cells, so each is put into its nearest few.
 Several projections make up for pairs that one of them parts.  What shares a cell is compared by cosine.
 
-One lattice has a fixed number of cells, which fill up as vectors are added.  Larger tables therefore combine the cells
-of two or three lattices, and of more projections, so that about as many close pairs are found with far fewer comparisons.
+The cells of two lattices are combined, so that they stay small in large tables, too.  Cells depend on nothing but the
+vector: whether two vectors are linked does not change with the rest of the table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from carekpi.llm.components import connected_components, local_forest
 from carekpi.session import cut_lineage
 
 TILE = 2048  # vectors that one task compares with as many others
+FEW = 16  # up to so many vectors of a cell are compared pair by pair, more by blocks
+PAIRS = 1 << 15  # pairs handled together
+ROUNDING = 1e-9  # more than products of unit vectors differ by the order in which they are summed
 BUCKET_ROWS = 100_000  # placed vectors that one group holds on average, at most
 
 
@@ -38,14 +42,8 @@ class Hashing(NamedTuple):
         return self.tables * 2**self.lattices
 
 
-# Up to how many vectors each is used.  Every one finds at least 0.9 of the pairs with a cosine of 0.9; of unrelated
-# pairs they compare about 2 in 100, 2 in 1,000, 2 in 10,000 and 5 in 100,000.
-HASHINGS = {65_536: Hashing(6, 1, 1.6), 1_000_000: Hashing(9, 2, 2.0), 10_000_000: Hashing(19, 2, 1.6), None: Hashing(19, 3, 2.0)}
-
-
-def hashing_for(vectors: int) -> Hashing:
-    """The hashing for a table with this many different vectors."""
-    return next(hashing for most, hashing in HASHINGS.items() if most is None or vectors <= most)
+# Finds at least 0.9 of the pairs with a cosine of 0.9, and compares about 2 in 1,000 of unrelated pairs.
+HASHING = Hashing(9, 2, 2.0)
 
 
 def nearest_e8(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,20 +67,30 @@ def nearest_e8(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (a * 2).astype(np.int64), (b * 2).astype(np.int64)
 
 
-def cells(vectors: np.ndarray, hashing: Hashing, seed: int = 42) -> np.ndarray:
-    """Numbers of the cells of each unit vector, all different: one column for each of ``hashing.cells``."""
-    mixing = np.random.default_rng(seed)
-    factors = mixing.integers(1, 1 << 62, 9) * 2 + 1
-    columns = []
-    for table in range(hashing.tables):
+class Cells:
+    """Numbers the cells of unit vectors with so many dimensions; no two cells have the same number."""
+
+    def __init__(self, dimensions: int, hashing: Hashing, seed: int = 42):
+        mixing = np.random.default_rng(seed)
+        self.hashing = hashing
+        self.factors = mixing.integers(1, 1 << 62, 9) * 2 + 1
+        self.projections = mixing.standard_normal((hashing.tables, hashing.lattices, dimensions, 8))
+
+    def of_table(self, vectors: np.ndarray, table: int) -> np.ndarray:
+        """A column for each cell that a vector has in the table."""
         keys = [np.full(len(vectors), table)]
-        for _ in range(hashing.lattices):
-            points = nearest_e8(vectors @ mixing.standard_normal((vectors.shape[1], 8)) / hashing.width)
-            sums = [(point * factors[:8]).sum(axis=1) for point in points]
-            keys = [key * factors[8] + part for key in keys for part in sums]
+        for projection in self.projections[table]:
+            points = nearest_e8(vectors @ projection / self.hashing.width)
+            sums = [(point * self.factors[:8]).sum(axis=1) for point in points]
+            keys = [key * self.factors[8] + part for key in keys for part in sums]
             keys = [key ^ (key >> 29) for key in keys]
-        columns += keys
-    return np.stack(columns, axis=1)
+        return np.stack(keys, axis=1)
+
+
+def cells(vectors: np.ndarray, hashing: Hashing, seed: int = 42) -> np.ndarray:
+    """Numbers of the cells of each unit vector, all different: one column for each of ``hashing.cells``."""
+    numbered = Cells(vectors.shape[1], hashing, seed)
+    return np.concatenate([numbered.of_table(vectors, table) for table in range(hashing.tables)], axis=1)
 
 
 def _unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
@@ -90,6 +98,64 @@ def _unpacked(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows), kind).reshape(len(rows), -1)
 
 
+def cosines(units: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", units[x], units[y])
+
+
+def close_pairs(units: np.ndarray, cell: np.ndarray, own: np.ndarray, i: np.ndarray, j: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows in the same cell with a cosine of ``least`` or more, each pair once."""
+    order = np.lexsort((j, i, cell))
+    new = np.any([np.diff(column[order]) != 0 for column in (cell, i, j)], axis=0)
+    starts = np.concatenate([[0], np.flatnonzero(new) + 1])
+    sizes = np.diff(np.append(starts, len(order)))
+    few = (sizes <= FEW) & (i[order[starts]] == j[order[starts]])
+    group = np.repeat(np.where(few, np.arange(len(few)), -1), sizes)
+    for step in range(1, FEW):
+        first = np.flatnonzero((group[:-step] == group[step:]) & (group[step:] >= 0))
+        for start in range(0, len(first), PAIRS):
+            x, y = order[first[start : start + PAIRS]], order[first[start : start + PAIRS] + step]
+            near = cosines(units, x, y) >= least
+            yield x[near], y[near]
+    for start, size in zip(starts[~few], sizes[~few], strict=True):
+        rows = order[start : start + size]
+        left, right = rows[own[rows] == i[rows[0]]], rows[own[rows] == j[rows[0]]]
+        for at in range(0, len(left), 256):
+            block = left[at : at + 256]
+            x, y = np.nonzero(units[block] @ units[right].T >= least)
+            x, y = block[x], right[y]
+            once = (i[rows[0]] != j[rows[0]]) | (x < y)
+            yield x[once], y[once]
+
+
+def in_parts(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs, ``PAIRS`` at a time."""
+    waiting, count = [], 0
+    for pair in chain(pairs, [None]):
+        if pair:
+            waiting.append(pair)
+            count += len(pair[0])
+        if waiting and (count >= PAIRS or not pair):
+            x, y = (np.concatenate(c) for c in zip(*waiting, strict=True))
+            for start in range(0, count, PAIRS):
+                yield x[start : start + PAIRS], y[start : start + PAIRS]
+            waiting, count = [], 0
+
+
+def in_first_cell(units: np.ndarray, cell: np.ndarray, x: np.ndarray, y: np.ndarray, numbered: Cells) -> np.ndarray:
+    """Whether the cell of each pair is the first cell of x that y has, too."""
+    here, left = np.zeros(len(x), bool), np.arange(len(x))
+    for table in range(numbered.hashing.tables):
+        if not len(left):
+            break
+        rows, at = np.unique(np.concatenate([x[left], y[left]]), return_inverse=True)
+        p, q = np.split(numbered.of_table(units[rows], table)[at], 2)
+        shared = (p[:, :, None] == q[:, None, :]).any(axis=2)
+        some = shared.any(axis=1)
+        here[left[some]] = p[some, shared[some].argmax(axis=1)] == cell[x[left[some]]]
+        left = left[~some]
+    return here
+
+
 def compare_cells(rows: pa.Table, least: float, hashing: Hashing) -> tuple[np.ndarray, ...]:
     """Links within the cells of some placed vectors, all of one length.
 
@@ -97,44 +163,32 @@ def compare_cells(rows: pa.Table, least: float, hashing: Hashing) -> tuple[np.nd
     """
     ids, weight, own, cell, i, j = (rows.column(c).to_numpy() for c in ("id", "weight", "own", "cell", "i", "j"))
     units = _unpacked(rows.column("unit"), np.float64)
-    keys = cells(units, hashing)
+    numbered = Cells(units.shape[1], hashing)
     n = np.zeros(len(ids), np.int64)
     a, b = np.empty(0, np.int64), np.empty(0, np.int64)
-    order = np.lexsort((ids, j, i, cell))
-    new = np.flatnonzero((np.diff(cell[order]) != 0) | (np.diff(i[order]) != 0) | (np.diff(j[order]) != 0)) + 1
-    for group in np.split(order, new):
-        left, right = group[own[group] == i[group]], group[own[group] == j[group]]
-        for start in range(0, len(left), 256):
-            block = left[start : start + 256]
-            x, y = np.nonzero(units[block] @ units[right].T >= least)
-            x, y = block[x], right[y]
-            once = ids[x] < ids[y] if i[group[0]] == j[group[0]] else ids[x] != ids[y]
-            if not once.any():
-                continue
-            x, y = x[once], y[once]
-            x, y = np.where(ids[x] < ids[y], x, y), np.where(ids[x] < ids[y], y, x)
-            first = np.zeros(len(x), np.int64)  # the first cell of the smaller id that the other has, too
-            for column in reversed(range(keys.shape[1])):
-                first[(keys[y] == keys[x, column][:, None]).any(axis=1)] = column
-            here = keys[x, first] == cell[x]
-            x, y = x[here], y[here]
-            np.add.at(n, x, weight[y])
-            np.add.at(n, y, weight[x])
-            p, q = local_forest(ids[x], ids[y])
-            a, b = np.concatenate([a, p]), np.concatenate([b, q])
+    for x, y in in_parts(close_pairs(units, cell, own, i, j, least - ROUNDING)):
+        x, y = np.where(ids[x] < ids[y], x, y), np.where(ids[x] < ids[y], y, x)
+        x, y = x[ids[x] < ids[y]], y[ids[x] < ids[y]]
+        here = in_first_cell(units, cell, x, y, numbered)
+        x, y = x[here], y[here]
+        linked = cosines(units, x, y) >= least
+        x, y = x[linked], y[linked]
+        np.add.at(n, x, weight[y])
+        np.add.at(n, y, weight[x])
+        p, q = local_forest(ids[x], ids[y])
+        a, b = np.concatenate([a, p]), np.concatenate([b, q])
     found = np.flatnonzero(n)
     return ids[found], n[found], *local_forest(a, b)
 
 
-def link_vectors(vectors: DataFrame, least: float, hashing: Hashing | None = None) -> tuple[DataFrame, DataFrame]:
+def link_vectors(vectors: DataFrame, least: float, hashing: Hashing = HASHING) -> tuple[DataFrame, DataFrame]:
     """Counts of links found (id, n) and links that join the same ids (a, b), for unit vectors with an id and weight.
 
     ``size`` is a vector's length in bytes; vectors of different lengths share no cell.  Cells with more than ``TILE``
     vectors are cut into tiles, each pair of tiles a group of its own.  A pair that shares several cells is counted in
-    the first.  ``hashing`` defaults to the one for the number of vectors.
+    the first.
     """
     total = vectors.count()
-    hashing = hashing or hashing_for(total)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,11 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from carekpi.llm.components import connected_components
-from carekpi.llm.embedding_dedup import HASHINGS, cells, embedding_groups, hashing_for, link_vectors
+from carekpi.llm.embedding_dedup import HASHING, Hashing, cells, embedding_groups, link_vectors
 from carekpi.llm.hamming_index import GrayIndex
 from carekpi.llm.repeated_passages import remove_repeats
 from carekpi.llm.simhash_dedup import near_links, simhash_groups, without_near_duplicates
@@ -102,7 +103,10 @@ def test_embedding_groups(spark):
     assert embedding_groups(rows.where("vec_id < 0")).isEmpty()
 
 
-@pytest.mark.parametrize("hashing", HASHINGS.values())
+HASHINGS = [Hashing(6, 1, 1.6), HASHING, Hashing(19, 2, 1.6), Hashing(19, 3, 2.0)]
+
+
+@pytest.mark.parametrize("hashing", HASHINGS)
 def test_lattice_cells_are_shared_by_close_vectors(hashing):
     draw = np.random.default_rng(7)
     a, b = draw.standard_normal((2, 5000, 64))
@@ -119,13 +123,13 @@ def test_comparisons_of_a_vector_hardly_grow_with_the_table():
     compared = []
     for count in (10_000, 100_000):
         vectors = draw.standard_normal((count, 64))
-        placed = cells(vectors / np.linalg.norm(vectors, axis=1)[:, None], hashing_for(count))
+        placed = cells(vectors / np.linalg.norm(vectors, axis=1)[:, None], HASHING)
         sizes = np.unique(placed, return_counts=True)[1]
         compared.append((sizes * (sizes - 1)).sum() / count)
-    assert compared[1] < 1.5 * compared[0]
+    assert max(compared) < 200
 
 
-@pytest.mark.parametrize("hashing", list(HASHINGS.values())[1:])
+@pytest.mark.parametrize("hashing", HASHINGS[1:])
 def test_links_found_with_several_lattices(spark, hashing):
     draw = np.random.default_rng(9)
     base = draw.standard_normal((300, 24))
@@ -139,6 +143,18 @@ def test_links_found_with_several_lattices(spark, hashing):
     assert all(a >= 1000 or close[a, b] for a, b in links.collect())
 
 
+def test_links_do_not_depend_on_the_number_of_vectors(spark):
+    draw = np.random.default_rng(10)
+    a, b, other = draw.standard_normal((400, 64)), draw.standard_normal((400, 64)), draw.standard_normal((66_000, 64))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b = 0.901 * a + np.sqrt(1 - 0.901**2) * b / np.linalg.norm(b, axis=1)[:, None]
+    unit = np.concatenate([a, b, other / np.linalg.norm(other, axis=1)[:, None]])
+    table = pa.table({"id": np.arange(len(unit)), "weight": np.ones(len(unit), np.int64), "unit": [v.tobytes() for v in unit], "size": np.full(len(unit), 512, np.int32)})
+    few, many = ({(r.id, r.n) for r in link_vectors(spark.createDataFrame(t), 0.9)[0].collect()} for t in (table.slice(0, 800), table))
+    assert few == many and len(few) > 0.9 * 800
+
+
 def test_repeated_passages(spark):
     texts = made_up_texts()
     rows = [(i, t, "kept", 1) for i, t in enumerate(texts)]
