@@ -20,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carekpi.llm.batches import by_bytes
+from carekpi.llm.batches import by_bytes, with_columns
 from carekpi.llm.library_tokens import id_encoder, library_tokenizer
 from carekpi.llm.word_pieces import read_tokenizer, tokenizer_path
 
-BATCH_BYTES = 2 << 20
+ENCODE_BYTES = 16 << 20  # of text encoded at once: the more, the fewer distinct words in proportion
+BLOCK_BYTES = 2 << 20  # of text whose ids make one block
 BLOCKS = "part int, block int, start_in_part long, dictionary_hash string, first_doc long, last_doc long, doc_ids array<long>, lengths array<long>, offsets array<long>, data binary"
 
 
@@ -47,12 +48,16 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
     width = 2 if max(library_tokenizer(content).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-    def serialized(texts: list[str]) -> list[np.ndarray]:
-        return [np.append(np.frombuffer(v, "<u4"), np.uint32(end_id)).astype(f"<u{width}") for v in id_encoder(content)(texts)]
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", ENCODE_BYTES):
+            yield from by_bytes([with_columns(batch, {"ids": id_encoder(content)(batch.column("text"))})], "text", BLOCK_BYTES)
+
+    def serialized(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return [np.append(np.frombuffer(v, "<u4"), np.uint32(end_id)).astype(f"<u{width}") for v in batch.column("ids").to_pylist()]
 
     def samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", BATCH_BYTES):
-            yield pa.RecordBatch.from_arrays([pa.array([v[:16_000].tobytes() for v in serialized(batch.column("text").to_pylist())])], names=["ids"])
+        for batch in encoded(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([v[:16_000].tobytes() for v in serialized(batch)], pa.binary())], names=["ids"])
 
     dictionary = train_dictionary([r.ids for r in docs.limit(sample).mapInArrow(samples, "ids binary").collect()])
     digest = hashlib.sha256(dictionary).hexdigest()
@@ -61,8 +66,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str | None = None,
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, start = TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(by_bytes(batches, "text", BATCH_BYTES)):
-            arrays = serialized(batch.column("text").to_pylist())
+        for number, batch in enumerate(encoded(batches)):
+            arrays = serialized(batch)
             packed = [packer.compress(a.tobytes()) for a in arrays]
             lengths = [len(a) for a in arrays]
             offsets = [0, *np.cumsum([len(p) for p in packed]).tolist()]

@@ -19,6 +19,7 @@ import regex
 
 SPACES = "\t-\r \x85\xa0  -     　"
 _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
+_LINE_PIECES = regex.compile(rf"\n|{_PIECES.pattern}")
 _ASCII_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")  # the same for ASCII chunks, but faster
 _BLANKS = regex.compile(f"[{SPACES}]+")
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
@@ -70,6 +71,11 @@ def pieces(chunk: str) -> list[str]:
     return (_ASCII_PIECES if chunk.isascii() else _PIECES).findall(chunk)
 
 
+def line_pieces(lines: str) -> list[str]:
+    """The pieces of many chunks, given as lines without special tokens; each line break between them is a piece too."""
+    return _LINE_PIECES.findall(normalize(lines))
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}

@@ -8,10 +8,12 @@ import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from carekpi.llm.bpe import bpe_decode, bpe_encode, bpe_round_trip
+from carekpi.llm.library_tokens import ChunkIds
 from carekpi.llm.token_counts import count_tokens, token_count
 from carekpi.llm.token_store import read_document, read_token_store, store_digests, write_token_store
 
@@ -76,6 +78,18 @@ def test_store_round_trip(spark, docs, library):
     assert read_document(spark, path, 99) is None
 
 
+def test_ids_of_texts_are_put_together_without_a_step_for_each_word(library):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = ChunkIds(file.read(), limit=20)
+    seen = []
+    work_out = encode.piece_ids
+    encode.piece_ids = lambda piece: seen.append(piece) or work_out(piece)
+    for texts in (TEXTS, TEXTS[::-1], ["<|endoftext|>", "a\u3000b <|EndOfText|>", "I'll, i'LL"]):
+        found = encode(pa.array(texts, pa.string())).to_pylist()
+        assert [np.frombuffer(v, "<u4").tolist() for v in found] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert len(encode.chunks) == len(encode.ids) == 20 and len(seen) < 100  # of 30,000 words
+
+
 def test_empty_table(spark, docs):
     none = docs.where("doc_id < 0")
     path = tempfile.mkdtemp(prefix="tokens-") + "/store"
